@@ -16,6 +16,8 @@ cannot fail a job over millions of requests.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 CALENDAR_PATTERN = r"^(?!0000)[0-9]{4}(-[0-9]{2}-[0-9]{2}|[0-9]{4})\z"
 WEEK_DASHED_PATTERN = r"^(?!0000)([0-9]{4})-W([0-9]{2})(-([1-7]))?\z"
 WEEK_COMPACT_PATTERN = r"^(?!0000)([0-9]{4})W([0-9]{2})([1-7])?\z"
+LAST_DAY = date(9999, 12, 31)
 
 
 def _week_date(text: Column, pattern: str, day_group: int) -> Column:
@@ -34,13 +37,16 @@ def _week_date(text: Column, pattern: str, day_group: int) -> Column:
     week1_monday = F.date_add(jan4, -F.weekday(jan4))
     candidate = F.date_add(week1_monday, (week - 1) * 7 + (day - 1))
     in_year = F.extract(F.lit("YEAROFWEEK"), candidate) == year
-    return F.when((week >= 1) & in_year, candidate)
+    # Week dates late in ISO year 9999 fall in calendar year 10000, which no
+    # client date type can hold; they are rejected like any invalid text.
+    in_range = candidate <= F.lit(LAST_DAY)
+    return F.when((week >= 1) & in_year & in_range, candidate)
 
 
 def parse_open_date(col: Column | str) -> Column:
     """Date named by an open-date text, or NULL when the text is not accepted."""
     text = F.col(col) if isinstance(col, str) else col
-    calendar = F.try_to_date(F.regexp_replace(text, "-", ""), F.lit("yyyyMMdd"))
+    calendar = F.try_to_date(F.regexp_replace(text, "-", ""), "yyyyMMdd")
     return (
         F.when(text.rlike(CALENDAR_PATTERN), calendar)
         .when(text.rlike(WEEK_DASHED_PATTERN), _week_date(text, WEEK_DASHED_PATTERN, 4))
