@@ -16,11 +16,19 @@ from doorcount.session import reliable_checkpoint
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a committed Spark table (a ``_SUCCESS`` marker)."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    """True when ``path`` holds committed table data.
+
+    Dynamic partition overwrite writes no ``_SUCCESS`` marker, so the test
+    is for at least one committed entry: names starting with ``_`` or ``.``
+    are metadata or uncommitted staging folders.
+    """
+    jvm = spark._jvm
+    jvm_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(jvm_path) and fs.exists(
-        spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS"))
+    if not fs.exists(jvm_path):
+        return False
+    return any(not st.getPath().getName().startswith(("_", "."))
+               for st in fs.listStatus(jvm_path))
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
