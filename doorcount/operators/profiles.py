@@ -70,22 +70,30 @@ def attach_sensor_profile(df: DataFrame, sensors: DataFrame) -> DataFrame:
     )
 
 
+def apply_daypart_weights(df: DataFrame, dayparts: DataFrame, col: str = "visits_nb") -> DataFrame:
+    """Shape flat hourly counts with the daypart weights.
+
+    The count is rounded half to even, multiplied by its hour's weight (1
+    outside every band) and truncated toward zero, in that order: 101.6 at a
+    0.5 weight gives 51, -3 gives -1.  Adds ``weight`` and replaces ``col``
+    with the shaped count as a long.
+    """
+    return with_hour_weight(df, dayparts).withColumn(
+        col, truncate_toward_zero(round_half_even(col) * F.col("weight")))
+
+
 def expected_hourly_visits(sensors: DataFrame, dayparts: DataFrame) -> DataFrame:
     """Expected visits per door and opening hour from the configured mean.
 
-    The mean is rounded half to even, multiplied by the hour's weight and
-    truncated toward zero, in that order.
+    Each catalog door's hourly mean is spread over the opening hours and
+    shaped by :func:`apply_daypart_weights`.
     """
     doors = sensors.where(
         F.col("door_name").isNotNull() & F.col("avg_door_passes").isNotNull()
-    ).select("door_name", "avg_door_passes", F.explode(open_hours()).alias("hour"))
-    return with_hour_weight(doors, dayparts).select(
-        "door_name",
-        "hour",
-        "weight",
-        truncate_toward_zero(round_half_even("avg_door_passes") * F.col("weight"))
-        .alias("expected_visits"),
-    )
+    ).select("door_name", F.col("avg_door_passes").alias("expected_visits"),
+             F.explode(open_hours()).alias("hour"))
+    return apply_daypart_weights(doors, dayparts, "expected_visits").select(
+        "door_name", "hour", "weight", "expected_visits")
 
 
 def flag_sensor_faults(curated: DataFrame, sensors: DataFrame, dayparts: DataFrame,
