@@ -40,7 +40,7 @@ def run_load_provider_readings(spark: SparkSession, export: DataFrame, target: s
             set_aside, ["load_day"])
     batch = rd.load_provider_readings(export)
     return upsert_latest(spark, batch, target, key=rd.SLOT,
-                         order=[F.desc("loaded_at")], partition_by="open_date")
+                         order_by=["loaded_at"], partition_by="open_date")
 
 
 def mark_closed_days(spark: SparkSession, folder: str) -> DataFrame:
@@ -162,7 +162,7 @@ def run_refresh_sensor_profiles(spark: SparkSession, folder: str, catalog: str)
         "refreshed_at", F.current_timestamp().cast("timestamp_ntz"))
     merged = refreshed.withColumn("catalog_part", F.lit(0))
     result = upsert_latest(spark, merged, catalog, key=["door_name"],
-                           order=[F.desc("refreshed_at")], partition_by="catalog_part")
+                           order_by=["refreshed_at"], partition_by="catalog_part")
     return result.drop("catalog_part", "refreshed_at")
 
 

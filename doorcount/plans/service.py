@@ -109,7 +109,7 @@ def run_ingest_visit_payloads(spark: SparkSession, landed: DataFrame, store: str
         .partitionBy("landed_day").parquet(quarantine)
     batch = env.latest_fetch_per_slot(env.read_visit_payloads(landed))
     return upsert_latest(spark, batch, store, key=rd.SLOT,
-                         order=[F.desc("fetched_at"), F.desc("fetch_id")],
+                         order_by=["fetched_at", "fetch_id"],
                          partition_by="open_date")
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorcount.session import reliable_checkpoint
@@ -41,30 +41,33 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
     )
 
 
-def latest_per_key(df: DataFrame, key: list[str], order: list) -> DataFrame:
-    """Keep, per ``key``, the row that sorts first by ``order`` (e.g. latest load).
+def latest_per_key(df: DataFrame, key: list[str], order_by: list[str],
+                   earliest: bool = False) -> DataFrame:
+    """Keep, per ``key``, the row with the greatest ``order_by`` values (the smallest
+    with ``earliest``).
 
-    Implemented as a window over the key; a key is one slot, so window
-    partitions hold only the versions of one slot and never grow with skew.
+    A hash aggregate of ``max(struct(order_by..., other columns...))``: it
+    runs partially before the shuffle and needs no sort.  Rows equal in key
+    and order are expected to be copies, so the pick is deterministic.
     """
-    window = Window.partitionBy(*key).orderBy(*order)
-    return (
-        df.withColumn("_pick", F.row_number().over(window))
-        .where(F.col("_pick") == 1)
-        .drop("_pick")
-    )
+    others = [c for c in df.columns if c not in key and c not in order_by]
+    packed = F.struct(*order_by, *others)
+    pick = F.min(packed) if earliest else F.max(packed)
+    return df.groupBy(*key).agg(pick.alias("_pick")).select(
+        *key, *[F.col(f"_pick.{c}").alias(c) for c in order_by + others])
 
 
 def upsert_latest(spark: SparkSession, updates: DataFrame, path: str, key: list[str],
-                  order: list, partition_by: str) -> DataFrame:
-    """Merge ``updates`` into the table at ``path``: per key, the first row by ``order`` wins.
-
-    Only partitions touched by ``updates`` are read back, merged and
-    rewritten.  The merged rows are checkpointed to the shared checkpoint
-    folder before the overwrite, so the write never reads the files it
-    replaces.  Because the winner of a key depends only on the set of its
-    versions, replaying the same updates, or feeding them in batches, yields
-    the same table.
+                  order_by: list[str], partition_by: str, earliest: bool = False) -> DataFrame:
+    """Merge ``updates`` into the table at ``path``: per key, the latest version wins.
+
+    The latest version has the greatest ``order_by`` values (the smallest
+    with ``earliest``).  Only partitions touched by ``updates`` are read back,
+    merged and rewritten.  The merged rows are checkpointed to the shared
+    checkpoint folder before the overwrite, so the write never reads the
+    files it replaces.  Because the winner of a key depends only on the set
+    of its versions, replaying the same updates, or feeding them in batches,
+    yields the same table.
     """
     columns = updates.columns
     merged = updates
@@ -76,7 +79,8 @@ def upsert_latest(spark: SparkSession, updates: DataFrame, path: str, key: list[
             .select(*columns)
         )
         merged = current.unionByName(updates)
-    merged = reliable_checkpoint(latest_per_key(merged, key, order).select(*columns))
+    merged = reliable_checkpoint(
+        latest_per_key(merged, key, order_by, earliest).select(*columns))
     overwrite_partitions(merged, path, [partition_by])
     return spark.read.parquet(path).select(*columns)
 

@@ -90,7 +90,7 @@ def start_hourly_footfall(spark: SparkSession, folder: str, sensors: DataFrame,
     def upsert(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
         upsert_latest(batch.sparkSession, rows, table, key=SLOT,
-                      order=[F.desc("batch_id")], partition_by="open_date")
+                      order_by=["batch_id"], partition_by="open_date")
 
     trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
     counts = (

@@ -47,7 +47,7 @@ def start_ingest_visit_payloads(spark: SparkSession, folder: str, out: str,
             batch_folder(quarantine, batch_id))
         latest = env.latest_fetch_per_slot(env.read_visit_payloads(batch))
         upsert_latest(batch.sparkSession, latest, store, key=SLOT,
-                      order=[F.desc("fetched_at"), F.desc("fetch_id")], partition_by="open_date")
+                      order_by=["fetched_at", "fetch_id"], partition_by="open_date")
         batch.unpersist()
 
     return (
@@ -170,7 +170,8 @@ def start_outage_alerts(spark: SparkSession, folder: str, out: str, min_hours: i
             F.min(F.struct("loaded_at", "visits_nb")).alias("f")
         ).select(*SLOT, "f.visits_nb", "f.loaded_at")
         store = upsert_latest(session, earliest, first, key=SLOT,
-                              order=[F.asc("loaded_at")], partition_by="open_date")
+                              order_by=["loaded_at"], partition_by="open_date",
+                              earliest=True)
         touched = earliest.select("open_date").distinct()
         day_rows = store.join(touched, "open_date", "left_semi").withColumn(
             "state", F.when(F.col("visits_nb").isNull(), F.lit("blank")).otherwise(F.lit("ok")))
