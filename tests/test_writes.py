@@ -58,3 +58,46 @@ def test_curated_table_rebuild_is_stable(spark, small):
     first = pv_jobs.write_curated_door_readings(spark, small, target).collect()
     second = pv_jobs.write_curated_door_readings(spark, small, target).collect()
     assert sorted(map(tuple, first), key=str) == sorted(map(tuple, second), key=str)
+
+
+def test_text_writers_land_one_line_per_row(spark, small):
+    from doorcount.plans import service as sv_jobs
+
+    served_dir = tempfile.mkdtemp(prefix="served-")
+    served = sv_jobs.run_serve_visit_requests(spark, small, served_dir)
+    assert spark.read.text(served_dir).count() == served.count() == read_table(spark, small, "requests").count()
+
+    fetch_dir = tempfile.mkdtemp(prefix="fetch-")
+    day = date(2026, 3, 14)
+    sv_jobs.run_daily_fetch_all_doors(spark, small, fetch_dir, day)
+    sv_jobs.run_daily_fetch_all_doors(spark, small, fetch_dir, day)
+    lines = spark.read.text(fetch_dir)
+    assert lines.count() == read_table(spark, small, "sensors").count()
+    assert lines.select("run_date").distinct().count() == 1
+
+    env_dir = tempfile.mkdtemp(prefix="envelopes-")
+    published = sv_jobs.write_day_envelopes(spark, small, env_dir)
+    assert spark.read.text(env_dir).count() == published.count()
+
+
+def test_catalog_refresh_upserts_by_door(spark, small):
+    catalog = tempfile.mkdtemp(prefix="catalog-")
+    n_first = pv_jobs.run_refresh_sensor_profiles(spark, small, catalog).count()
+    second = pv_jobs.run_refresh_sensor_profiles(spark, small, catalog)
+    n_doors = read_table(spark, small, "sensors").count()
+    assert n_first == second.count() == n_doors
+    assert second.select("door_name").distinct().count() == n_doors
+
+
+def test_results_do_not_depend_on_partitioning(spark, small):
+    from doorcount.plans.jobs import JOBS
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "1")
+        a = sorted(map(tuple, JOBS["curate_door_readings"](spark, small).collect()), key=str)
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        b = sorted(map(tuple, JOBS["curate_door_readings"](spark, small).collect()), key=str)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert a == b
