@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from doorcount.config import DEFAULT_END, DEFAULT_START
 from doorcount.operators import footfall as ff
@@ -39,6 +40,28 @@ def clean_passages(spark: SparkSession, folder: str) -> DataFrame:
                              read_table(spark, folder, "sensors"))
 
 
+def write_clean_passages(spark: SparkSession, folder: str, target: str,
+                         set_aside: str) -> DataFrame:
+    """Write the deduplicated, routable passages to ``target`` by crossing date.
+
+    Rows with a NULL or unknown door or a NULL time are written, as they
+    came, to ``set_aside`` (by arrival date) for the unrouted report.
+    """
+    passages = read_table(spark, folder, "passages")
+    sensors = read_table(spark, folder, "sensors")
+    clean = ps.clean_passages(passages, sensors).withColumn("crossing_date", F.to_date("ts"))
+    overwrite_partitions(clean, target, ["crossing_date"])
+    known = ps.catalog_doors(sensors).withColumn("_known", F.lit(True))
+    rejected = (
+        passages.join(known, "door_name", "left")
+        .where(F.col("_known").isNull() | F.col("ts").isNull())
+        .select(*ps.PASSAGE_COLUMNS)
+    )
+    overwrite_partitions(rejected.withColumn("arrival_date", F.to_date("received_at")),
+                         set_aside, ["arrival_date"])
+    return spark.read.parquet(target).select(*ps.PASSAGE_COLUMNS)
+
+
 def unrouted_passages(spark: SparkSession, folder: str) -> DataFrame:
     return ps.unrouted_passages(read_table(spark, folder, "passages"),
                                 read_table(spark, folder, "sensors"))
@@ -56,6 +79,12 @@ def daily_store_footfall(spark: SparkSession, folder: str) -> DataFrame:
     return ff.daily_store_footfall(hourly_footfall(spark, folder))
 
 
+def write_daily_store_footfall(spark: SparkSession, folder: str, target: str) -> DataFrame:
+    """Write the daily store footfall table to ``target``, one partition per open day."""
+    overwrite_partitions(daily_store_footfall(spark, folder), target, ["open_date"])
+    return spark.read.parquet(target)
+
+
 def door_share_of_store(spark: SparkSession, folder: str) -> DataFrame:
     return ff.door_share_of_store(hourly_footfall(spark, folder))
 

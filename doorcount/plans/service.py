@@ -122,6 +122,23 @@ def merge_provider_feeds(spark: SparkSession, folder: str) -> DataFrame:
                                    ingest_visit_payloads(spark, folder))
 
 
+def run_merge_provider_feeds(spark: SparkSession, export: DataFrame, api: DataFrame,
+                             target: str) -> DataFrame:
+    """Upsert both provider feeds into the unified readings table at ``target`` by slot.
+
+    ``export`` holds raw export rows and ``api`` landed envelope rows; per
+    slot the later delivery wins, the export on equal times, so feeding the
+    two in any number of batches converges to the same table.
+    """
+    merged = rd.merge_provider_feeds(
+        rd.load_provider_readings(export),
+        env.latest_fetch_per_slot(env.read_visit_payloads(api)),
+    ).withColumn("prio", F.when(F.col("source") == "export", 1).otherwise(0))
+    table = upsert_latest(spark, merged, target, key=rd.SLOT, order_by=["received", "prio"],
+                          partition_by="open_date")
+    return table.drop("prio")
+
+
 def publish_day_envelopes(spark: SparkSession, folder: str) -> DataFrame:
     return env.publish_day_envelopes(hourly_footfall(spark, folder))
 

@@ -101,3 +101,32 @@ def test_results_do_not_depend_on_partitioning(spark, small):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert a == b
+
+
+def test_clean_passages_writer_splits_every_row(spark, small):
+    from doorcount.plans.footfall import clean_passages, write_clean_passages
+
+    target, aside = tempfile.mkdtemp(prefix="clean-"), tempfile.mkdtemp(prefix="aside-")
+    written = write_clean_passages(spark, small, target, aside)
+    want = clean_passages(spark, small)
+    assert sorted(map(tuple, written.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    passages = read_table(spark, small, "passages")
+    kept_ids = written.select("passage_id")
+    set_aside = spark.read.parquet(aside)
+    assert passages.join(kept_ids, "passage_id", "left_anti").count() == set_aside.count()
+
+
+def test_merged_feeds_upsert_matches_the_batch_merge(spark, small):
+    from doorcount.plans.service import merge_provider_feeds, run_merge_provider_feeds
+
+    export = read_table(spark, small, "readings")
+    api = read_table(spark, small, "visit_payloads")
+    target = tempfile.mkdtemp(prefix="unified-")
+    run_merge_provider_feeds(spark, export.where("open_date < date'2026-02-15'"),
+                             api.where("fetched_at < timestamp_ntz'2026-02-15 00:00:00'"), target)
+    table = run_merge_provider_feeds(spark, export.where("open_date >= date'2026-02-15'"),
+                                     api.where("fetched_at >= timestamp_ntz'2026-02-15 00:00:00'"),
+                                     target)
+    want = merge_provider_feeds(spark, small)
+    got = table.select(*want.columns)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
