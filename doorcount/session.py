@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 # partitions are split), and coalesces the many small shuffle partitions.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
+    # Catalog-sized tables (doors, day parts) are broadcast only when their
+    # measured size at run time is below this; larger ones stay sort-merge
+    # joins with skewed partitions split.
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",

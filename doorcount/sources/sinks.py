@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from doorcount.session import reliable_checkpoint
@@ -19,16 +20,14 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds committed table data.
 
     Dynamic partition overwrite writes no ``_SUCCESS`` marker, so the test
-    is for at least one committed entry: names starting with ``_`` or ``.``
-    are metadata or uncommitted staging folders.
+    asks the Parquet reader itself: a missing folder, or one holding only
+    metadata or uncommitted staging entries, has no schema to infer.
     """
-    jvm = spark._jvm
-    jvm_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
+    try:
+        spark.read.parquet(path).schema
+    except AnalysisException:
         return False
-    return any(not st.getPath().getName().startswith(("_", "."))
-               for st in fs.listStatus(jvm_path))
+    return True
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
