@@ -8,7 +8,7 @@ measure and reconcile both.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorcount.config import (
@@ -108,6 +108,35 @@ def unlogged_faults(flagged: DataFrame, faults: DataFrame) -> DataFrame:
         *SLOT, "visits_nb", "expected_visits", "flag", "logged_fault", "kind")
 
 
+def open_day_number(open_date):
+    """Consecutive number of open days: Monday 2026-01-05 and Saturday 2026-01-10 are
+    5 apart, Saturday and the next Monday 1 apart (Sundays are skipped)."""
+    day = F.datediff(open_date, F.lit("1970-01-05").cast("date"))
+    return F.floor(day / 7) * 6 + F.pmod(day, 7)
+
+
+def sensor_fault_episodes(flagged: DataFrame) -> DataFrame:
+    """Runs of consecutive open days on which a door has at least one flagged reading.
+
+    Sundays never break a run, a day without a flagged reading does.  Each
+    run gives its first and last day, its length in open days and its
+    flagged readings by kind: when a sensor went wrong and when it was fixed.
+    """
+    days = flagged.where(F.col("flag").isNotNull()).groupBy("door_name", "open_date").agg(
+        F.count_if(F.col("flag") == "breakdown").alias("n_breakdown"),
+        F.count_if(F.col("flag") == "dysfunction").alias("n_dysfunction"),
+    ).withColumn("day_no", open_day_number(F.col("open_date")))
+    order = Window.partitionBy("door_name").orderBy("day_no")
+    runs = days.withColumn("run", F.col("day_no") - F.row_number().over(order))
+    return runs.groupBy("door_name", "run").agg(
+        F.min("open_date").alias("first_day"),
+        F.max("open_date").alias("last_day"),
+        F.count("*").cast("int").alias("n_days"),
+        F.sum("n_breakdown").alias("n_breakdown"),
+        F.sum("n_dysfunction").alias("n_dysfunction"),
+    ).drop("run")
+
+
 def _ratio_flag(expected_mean: str, ratio: float):
     """Flag of a reading against ``expected_mean x weight`` (NULL mean: breakdowns only)."""
     return (

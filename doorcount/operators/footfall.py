@@ -265,3 +265,50 @@ def late_passage_restatement(passages: DataFrame, sensors: DataFrame,
             F.col("max_delay_seconds").cast("long"),
         )
     )
+
+
+def store_hour_heatmap(footfall: DataFrame) -> DataFrame:
+    """Visits per store, weekday (1 Monday .. 6 Saturday) and hour, summed over its doors.
+
+    ``avg_visits`` is the mean over the store's open days with that weekday,
+    so stores can be ranked by their busiest hours whatever their door count.
+    """
+    per_day = footfall.groupBy(
+        "store_id", "open_date", (F.weekday("open_date") + 1).alias("weekday"), "hour"
+    ).agg(F.sum("visits_nb").alias("v"))
+    return per_day.groupBy("store_id", "weekday", "hour").agg(
+        F.count("*").cast("int").alias("n_days"),
+        F.sum("v").alias("visits"),
+        F.avg("v").alias("avg_visits"),
+    )
+
+
+def passage_arrival_lag(passages: DataFrame, sensors: DataFrame,
+                        start: date = DEFAULT_START, end: date = DEFAULT_END,
+                        accuracy: int = 10_000) -> DataFrame:
+    """Arrival delay (``received_at - ts`` in whole seconds) per catalog door and open day.
+
+    Counted passages are those of the hourly footfall (distinct, catalog
+    doors, open slots of the span).  Gives the median, 90th and 99th
+    percentile (quantile summaries merged after the shuffle), the maximum,
+    and how many arrived more than one and more than 24 hours after the
+    crossing, to size the lateness a continuous count must accept.
+    """
+    per_passage = (
+        open_slot_passages(passages, start, end)
+        .groupBy("door_name", "open_date", "passage_id")
+        .agg(F.max(F.timestamp_diff("SECOND", "ts", "received_at")).alias("delay"))
+    )
+    known = sensors.select("door_name").where(F.col("door_name").isNotNull()).distinct()
+    per_day = per_passage.groupBy("door_name", "open_date").agg(
+        F.count("*").alias("n_passages"),
+        F.percentile_approx("delay", [0.5, 0.9, 0.99], accuracy).alias("q"),
+        F.max("delay").alias("max_delay_s"),
+        F.count_if(F.col("delay") > 3600).alias("n_over_1h"),
+        F.count_if(F.col("delay") > 86400).alias("n_over_24h"),
+    )
+    return per_day.join(known, "door_name", "left_semi").select(
+        "door_name", "open_date", "n_passages",
+        F.col("q")[0].alias("p50_delay_s"), F.col("q")[1].alias("p90_delay_s"),
+        F.col("q")[2].alias("p99_delay_s"), "max_delay_s", "n_over_1h", "n_over_24h",
+    )

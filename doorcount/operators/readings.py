@@ -238,3 +238,19 @@ def merge_provider_feeds(export: DataFrame, api: DataFrame) -> DataFrame:
         F.max(F.struct("received", "rank", "source", "visits_nb")).alias("w")
     )
     return best.select(*SLOT, "w.visits_nb", "w.source", "w.received")
+
+
+def reconcile_counter_vs_provider(footfall: DataFrame, curated: DataFrame) -> DataFrame:
+    """Per slot held by both, the in-house count next to the provider's curated reading.
+
+    ``diff`` is reported minus counted and ``ratio`` reported over counted;
+    both are NULL when the provider reported NULL, the ratio also when
+    nobody was counted.
+    """
+    counted = footfall.select(*SLOT, F.col("visits_nb").alias("counted"))
+    reported = curated.select(*SLOT, F.col("visits_nb").alias("reported"))
+    return counted.join(reported, SLOT).select(
+        *SLOT, "counted", "reported",
+        (F.col("reported") - F.col("counted")).alias("diff"),
+        F.when(F.col("counted") != 0, F.col("reported") / F.col("counted")).alias("ratio"),
+    )

@@ -112,3 +112,12 @@ def rolling_7day_door_visits(spark: SparkSession, folder: str) -> DataFrame:
 def late_passage_restatement(spark: SparkSession, folder: str) -> DataFrame:
     return ff.late_passage_restatement(read_table(spark, folder, "passages"),
                                        read_table(spark, folder, "sensors"))
+
+
+def store_hour_heatmap(spark: SparkSession, folder: str) -> DataFrame:
+    return ff.store_hour_heatmap(hourly_footfall(spark, folder))
+
+
+def passage_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
+    return ff.passage_arrival_lag(read_table(spark, folder, "passages"),
+                                  read_table(spark, folder, "sensors"))

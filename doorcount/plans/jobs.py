@@ -55,6 +55,7 @@ JOBS: dict[str, Job] = {
     "impute_outage_hours": provider.impute_outage_hours,
     "adjusted_daily_visits": provider.adjusted_daily_visits,
     "sensor_health_report": provider.sensor_health_report,
+    "reconcile_counter_vs_provider": provider.reconcile_counter_vs_provider,
     # visits service and envelopes
     "parse_open_dates": service.parse_open_dates,
     "attach_sensor_profile": service.attach_sensor_profile,
@@ -79,6 +80,10 @@ JOBS: dict[str, Job] = {
     "fault_classifier": analytics.fault_classifier,
     "door_profile_clusters": analytics.door_profile_clusters,
     "day_hour_factor_model": analytics.day_hour_factor_model,
+    # added reports
+    "store_hour_heatmap": footfall.store_hour_heatmap,
+    "passage_arrival_lag": footfall.passage_arrival_lag,
+    "sensor_fault_episodes": provider.sensor_fault_episodes,
     # continuous jobs, run to the end of the landed files
     "stream_dedupe_passages": stream_passages.stream_dedupe_passages,
     "stream_hourly_footfall": stream_passages.stream_hourly_footfall,

@@ -190,3 +190,12 @@ def adjusted_daily_visits(spark: SparkSession, folder: str) -> DataFrame:
 def sensor_health_report(spark: SparkSession, folder: str) -> DataFrame:
     return pr.sensor_health_report(curate_door_readings(spark, folder),
                                    flagged_readings(spark, folder))
+
+
+def sensor_fault_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    return fl.sensor_fault_episodes(flagged_readings(spark, folder))
+
+
+def reconcile_counter_vs_provider(spark: SparkSession, folder: str) -> DataFrame:
+    return rd.reconcile_counter_vs_provider(hourly_footfall(spark, folder),
+                                            curated_readings(spark, folder))
