@@ -94,3 +94,35 @@ def count_hourly_visits(passages: DataFrame) -> DataFrame:
         .groupBy("door_name", "open_date", "hour")
         .agg(F.count_distinct("passage_id").alias("visits_nb"))
     )
+
+
+def door_key(col: str = "door_name"):
+    """Loose form of a door name: no-break spaces as blanks, trimmed, lower case, ``_`` as ``-``."""
+    name = F.regexp_replace(F.col(col), "\u00a0", " ")
+    return F.regexp_replace(F.lower(F.trim(name)), "_", "-")
+
+
+def suggest_door_aliases(passages: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Catalog door suggested for each unknown door name seen in the passages.
+
+    Unknown names are aggregated first (distinct passages per raw name), so
+    only one row per name meets the catalog.  A name gets a suggestion when
+    its loose form (see :func:`door_key`) equals the loose form of exactly
+    one catalog door; names matching several doors or none get NULL.
+    """
+    doors = catalog_doors(sensors)
+    unknown = (
+        passages.where(F.col("door_name").isNotNull())
+        .join(doors, "door_name", "left_anti")
+        .groupBy("door_name")
+        .agg(F.count_distinct("passage_id").alias("n_passages"))
+    )
+    keyed = doors.select(F.col("door_name").alias("catalog_door"), door_key().alias("key"))
+    unique = keyed.groupBy("key").agg(
+        F.count("*").alias("n_matches"), F.min("catalog_door").alias("catalog_door"))
+    return unknown.withColumn("key", door_key()).join(unique, "key", "left").select(
+        "door_name",
+        F.when(F.col("n_matches") == 1, F.col("catalog_door")).alias("suggested_door"),
+        F.coalesce("n_matches", F.lit(0)).cast("int").alias("n_matches"),
+        "n_passages",
+    )

@@ -67,6 +67,11 @@ def unrouted_passages(spark: SparkSession, folder: str) -> DataFrame:
                                 read_table(spark, folder, "sensors"))
 
 
+def suggest_door_aliases(spark: SparkSession, folder: str) -> DataFrame:
+    return ps.suggest_door_aliases(read_table(spark, folder, "passages"),
+                                   read_table(spark, folder, "sensors"))
+
+
 def filter_opening_hours(spark: SparkSession, folder: str) -> DataFrame:
     return ps.filter_opening_hours(read_table(spark, folder, "passages"))
 

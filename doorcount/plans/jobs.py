@@ -84,6 +84,7 @@ JOBS: dict[str, Job] = {
     "store_hour_heatmap": footfall.store_hour_heatmap,
     "passage_arrival_lag": footfall.passage_arrival_lag,
     "sensor_fault_episodes": provider.sensor_fault_episodes,
+    "suggest_door_aliases": footfall.suggest_door_aliases,
     # continuous jobs, run to the end of the landed files
     "stream_dedupe_passages": stream_passages.stream_dedupe_passages,
     "stream_hourly_footfall": stream_passages.stream_hourly_footfall,
