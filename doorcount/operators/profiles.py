@@ -163,8 +163,8 @@ def stale_sensor_profiles(sensors: DataFrame, fitted: DataFrame, min_readings: i
     stale = (
         ((F.col("configured_avg") == 0) & (F.col("fitted_avg") != 0))
         | ((F.col("configured_avg") != 0)
-           & (F.abs(F.col("fitted_avg") - F.col("configured_avg")) / F.col("configured_avg")
-              > F.lit(float(threshold))))
+           & (F.try_divide(F.abs(F.col("fitted_avg") - F.col("configured_avg")),
+                           F.col("configured_avg")) > F.lit(float(threshold))))
     )
     return both.withColumn("rel_change", rel).where(stale).select(
         "door_name", "configured_avg", "fitted_avg", "rel_change", "n_readings")
