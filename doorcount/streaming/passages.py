@@ -88,9 +88,16 @@ def start_hourly_footfall(spark: SparkSession, folder: str, sensors: DataFrame,
     table = os.path.join(out, "hourly")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        upsert_latest(batch.sparkSession, rows, table, key=SLOT,
-                      order_by=["batch_id"], partition_by="open_date")
+        # Batches that only advance the watermark carry no rows; they must
+        # not pay for a read-merge-rewrite of the table.
+        batch = batch.persist()
+        try:
+            if not batch.isEmpty():
+                rows = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+                upsert_latest(batch.sparkSession, rows, table, key=SLOT,
+                              order_by=["batch_id"], partition_by="open_date")
+        finally:
+            batch.unpersist()
 
     trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
     counts = (
