@@ -25,7 +25,6 @@ from doorcount.functions.numbers import round_half_even
 from doorcount.operators.footfall import door_slot_grid
 
 SLOT = ["door_name", "open_date", "hour"]
-READING_COLUMNS = ["door_name", "open_date", "hour", "visits_nb", "loaded_at"]
 
 
 def open_slot_rows(readings: DataFrame) -> DataFrame:

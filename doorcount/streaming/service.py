@@ -168,7 +168,7 @@ def start_outage_alerts(spark: SparkSession, folder: str, out: str, min_hours: i
         slots = batch.where(F.col("hour").isNotNull() & is_open_slot("open_date", "hour"))
         earliest = slots.groupBy(*SLOT).agg(
             F.min(F.struct("loaded_at", "visits_nb")).alias("f")
-        ).select(*SLOT, "f.visits_nb", "f.loaded_at")
+        ).select(*SLOT, "f.visits_nb", "f.loaded_at").persist()
         store = upsert_latest(session, earliest, first, key=SLOT,
                               order_by=["loaded_at"], partition_by="open_date",
                               earliest=True)
@@ -185,6 +185,7 @@ def start_outage_alerts(spark: SparkSession, folder: str, out: str, min_hours: i
             F.max("loaded_at").alias("alert_at"))
         overwrite_partitions(result.unionByName(_empty_alert_days(touched, result)),
                              alerts, ["open_date"])
+        earliest.unpersist()
 
     return (
         read_stream(spark, folder, "readings", max_files_per_trigger)
