@@ -15,18 +15,21 @@ from doorcount.session import checkpoint_dir
 
 
 def read_stream(spark: SparkSession, folder: str, name: str,
-                max_files_per_trigger: int | None = None) -> DataFrame:
+                max_files_per_trigger: int | None = None, layout: str = "auto") -> DataFrame:
     """Stream the landed files of table ``name`` from ``folder``.
 
-    Files named ``NAME.parquet`` directly in ``folder`` and files under a
-    ``folder/NAME/`` landing directory are both picked up; new files are
-    read in later micro-batches.
+    ``layout`` is ``"landing"`` when files land under ``folder/NAME/``,
+    ``"flat"`` when they are ``NAME.parquet`` files directly in ``folder``,
+    and ``"auto"`` picks ``landing`` when that directory exists on a local
+    file system.  New files are read in later micro-batches.
     """
     reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     landing = os.path.join(folder, name)
-    if os.path.isdir(landing):
+    if layout == "auto":
+        layout = "landing" if os.path.isdir(landing) else "flat"
+    if layout == "landing":
         return reader.parquet(landing)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
