@@ -1,4 +1,7 @@
-"""Hand-worked cases of the counting, calendar and fault rules on tiny tables."""
+"""Hand-worked cases of the counting, calendar and fault rules on tiny tables.
+
+Every door, reading, log row and request below is made up for the test.
+"""
 
 from __future__ import annotations
 
