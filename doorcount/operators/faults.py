@@ -156,71 +156,56 @@ def refit_profile_until_stable(curated: DataFrame, sensors: DataFrame, dayparts:
     mean and sample deviation of the unweighted readings whose flag is NULL,
     then re-flags the door's readings against ``fitted mean x weight``.  A
     door stops at the first round that changes none of its flags, or after
-    ``max_rounds``; a stopped door keeps its last fit, since refitting the
-    same flags would give the same fit again.
-
-    Each round is one per-door aggregate and joins on the door key over the
-    doors still moving.  The driver only counts the moving doors.  Both the
-    readings and the per-door state are checkpointed to the shared
-    checkpoint folder every round, so lineage stays one round deep and a
-    lost executor never replays earlier rounds.
+    ``max_rounds``; its last fit and flag count are then final, since
+    refitting the same flags would give the same fit again.
+
+    Each round works only on the readings of doors still moving: one
+    per-door aggregate, one join on the door key and one per-door outcome.
+    Settled doors leave the loop with their one-row result, so the work per
+    round shrinks as doors converge.  The moving readings and each round's
+    outcome are checkpointed to the shared checkpoint folder, keeping the
+    lineage one round deep; the driver only asks whether any door still
+    moves.
     """
     profile = sensors.where(F.col("door_name").isNotNull()).select("door_name", "avg_door_passes")
     rows = with_hour_weight(curated.select(*SLOT, "visits_nb"), dayparts)
-    rows = rows.join(profile, "door_name", "left").select(
+    rows = reliable_checkpoint(rows.join(profile, "door_name", "left").select(
         *SLOT, "visits_nb", "weight",
         F.try_divide("visits_nb", "weight").alias("unweighted"),
         _ratio_flag("avg_door_passes", ratio).alias("flag"),
-    )
-    doors = rows.select("door_name").distinct().select(
-        "door_name",
-        F.lit(None).cast("double").alias("avg_door_passes"),
-        F.lit(None).cast("double").alias("std_door_passes"),
-        F.lit(0).cast("long").alias("n_readings"),
-        F.lit(0).alias("rounds"),
-        F.lit(False).alias("converged"),
-    )
-    rows, doors = reliable_checkpoint(rows), reliable_checkpoint(doors)
+    ))
+    settled = []
     for round_no in range(1, max_rounds + 1):
-        active = doors.where(~F.col("converged")).select("door_name")
-        moving = rows.join(active, "door_name", "left_semi")
-        fit = moving.where(F.col("flag").isNull()).groupBy("door_name").agg(
+        fit = rows.where(F.col("flag").isNull()).groupBy("door_name").agg(
             F.avg("unweighted").alias("fit_avg"),
             F.stddev_samp("unweighted").alias("fit_std"),
             F.count("unweighted").alias("fit_n"),
         )
-        refit = moving.join(fit, "door_name", "left").withColumn(
+        refit = rows.join(fit, "door_name", "left").withColumn(
             "new_flag", _ratio_flag("fit_avg", ratio))
-        outcome = refit.groupBy("door_name").agg(
+        outcome = reliable_checkpoint(refit.groupBy("door_name").agg(
             F.bool_or(~F.col("flag").eqNullSafe(F.col("new_flag"))).alias("changed"),
-            F.first("fit_avg").alias("fit_avg"),
-            F.first("fit_std").alias("fit_std"),
-            F.coalesce(F.first("fit_n"), F.lit(0)).alias("fit_n"),
-        )
-        took_part = F.col("changed").isNotNull()
-        doors = doors.join(outcome, "door_name", "left").select(
-            "door_name",
-            F.when(took_part, F.col("fit_avg")).otherwise(F.col("avg_door_passes"))
-            .alias("avg_door_passes"),
-            F.when(took_part, F.col("fit_std")).otherwise(F.col("std_door_passes"))
-            .alias("std_door_passes"),
-            F.when(took_part, F.col("fit_n")).otherwise(F.col("n_readings"))
-            .cast("long").alias("n_readings"),
-            F.when(took_part, F.lit(round_no)).otherwise(F.col("rounds")).alias("rounds"),
-            (F.col("converged") | (took_part & ~F.coalesce("changed", F.lit(True))))
-            .alias("converged"),
-        )
-        updated = refit.select(*SLOT, "visits_nb", "weight", "unweighted",
-                               F.col("new_flag").alias("flag"))
-        rows = rows.join(active, "door_name", "left_anti").unionByName(updated)
-        rows, doors = reliable_checkpoint(rows), reliable_checkpoint(doors)
-        if doors.where(~F.col("converged")).isEmpty():
+            F.first("fit_avg").alias("avg_door_passes"),
+            F.first("fit_std").alias("std_door_passes"),
+            F.coalesce(F.first("fit_n"), F.lit(0)).cast("long").alias("n_readings"),
+            F.count_if(F.col("new_flag") == "dysfunction").cast("long").alias("n_flagged"),
+        ))
+        last = round_no == max_rounds
+        done = outcome if last else outcome.where(~F.col("changed"))
+        settled.append(done.select(
+            "door_name", "avg_door_passes", "std_door_passes", "n_readings", "n_flagged",
+            F.lit(round_no).alias("rounds"), (~F.col("changed")).alias("converged"),
+        ))
+        moving = outcome.where(F.col("changed")).select("door_name")
+        if last or moving.isEmpty():
             break
-    flagged = rows.groupBy("door_name").agg(
-        F.count_if(F.col("flag") == "dysfunction").alias("n_flagged"))
-    return doors.join(flagged, "door_name", "left").select(
-        "door_name", "avg_door_passes", "std_door_passes", "n_readings",
-        F.coalesce("n_flagged", F.lit(0)).cast("long").alias("n_flagged"),
-        F.col("rounds").cast("int").alias("rounds"),
-        "converged",
+        rows = reliable_checkpoint(
+            refit.join(moving, "door_name", "left_semi").select(
+                *SLOT, "visits_nb", "weight", "unweighted", F.col("new_flag").alias("flag")))
+    result = settled[0]
+    for part in settled[1:]:
+        result = result.unionByName(part)
+    return result.select(
+        "door_name", "avg_door_passes", "std_door_passes", "n_readings", "n_flagged",
+        F.col("rounds").cast("int").alias("rounds"), "converged",
     )

@@ -5,6 +5,9 @@ from __future__ import annotations
 import math
 import statistics
 
+import pytest
+
+from conftest import data_dir
 from doorcount.plans.jobs import JOBS
 from doorcount.plans.provider import curated_readings
 from doorcount.sources.tables import read_table
@@ -35,7 +38,9 @@ def brute_force(readings, profile, weights, ratio=0.2, max_rounds=20):
     return out
 
 
-def test_refit_matches_brute_force(spark, small):
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_refit_matches_brute_force(spark, scale):
+    small = data_dir(scale)
     curated = curated_readings(spark, small).collect()
     readings = {}
     for r in sorted(curated, key=lambda r: (r.door_name, r.open_date, r.hour)):
