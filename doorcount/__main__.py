@@ -14,7 +14,7 @@ import argparse
 import sys
 
 from doorcount.plans.jobs import JOBS
-from doorcount.session import build_session
+from doorcount.session import build_session, shuffle_partitions_for
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -26,13 +26,20 @@ def main(argv: list[str] | None = None) -> int:
         cmd.add_argument("job", choices=sorted(JOBS))
         cmd.add_argument("--input", required=True, help="folder holding NAME.parquet tables")
         cmd.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
+        cmd.add_argument("--input-gb", type=float, default=None,
+                         help="input volume, to size the shuffle partitions")
         if name == "run":
             cmd.add_argument("--output", default=None, help="Parquet folder for the result")
     args = parser.parse_args(argv)
     if args.command == "list":
         print("\n".join(sorted(JOBS)))
         return 0
-    spark = build_session(f"doorcount-{args.job}", master=args.master)
+    conf = {}
+    if args.input_gb:
+        partitions = shuffle_partitions_for(int(args.input_gb * 1024 ** 3))
+        conf["spark.sql.shuffle.partitions"] = str(partitions)
+        conf["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] = str(partitions)
+    spark = build_session(f"doorcount-{args.job}", master=args.master, conf=conf)
     result = JOBS[args.job](spark, args.input)
     if args.command == "explain":
         result.explain("formatted")

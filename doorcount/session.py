@@ -24,6 +24,14 @@ RECOMMENDED_CONF = {
 }
 
 
+def shuffle_partitions_for(input_bytes: int, partition_bytes: int = 128 * 1024 ** 2,
+                           minimum: int = 200) -> int:
+    """Initial shuffle partitions so that no partition holds much more than
+    ``partition_bytes`` of the input; adaptive execution then coalesces the
+    ones that come out small.  At 100 TB this gives about 800,000."""
+    return max(minimum, -(-int(input_bytes) // partition_bytes))
+
+
 def build_session(app_name: str = "doorcount", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create or reuse a session with the recommended settings applied."""
