@@ -122,3 +122,13 @@ def test_daily_fetch_reads_back_to_that_days_readings(spark, small):
         sensors.select("door_name"), "door_name", "left_semi").select(
         "door_name", "open_date", "hour", "visits_nb")
     assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
+
+
+def test_sentinel_array_is_accepted_without_readings(spark):
+    # Made-up success envelope whose datas holds the closed-day sentinel.
+    line = ('{"responseCode":200,"sensor_visits":{"door_name":"north",'
+            '"open_date":"2026-07-25","datas":[-1,{"hour":8,"visits_nb":3}]}}')
+    raw = spark.createDataFrame([(1, None, line)], "fetch_id long, fetched_at timestamp_ntz, value string")
+    assert env.quarantine_visit_payloads(raw).count() == 0
+    rows = env.read_visit_payloads(raw).collect()
+    assert [(r.hour, r.visits_nb) for r in rows] == [(8, 3.0)]
