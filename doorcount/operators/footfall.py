@@ -312,3 +312,24 @@ def passage_arrival_lag(passages: DataFrame, sensors: DataFrame,
         F.col("q")[0].alias("p50_delay_s"), F.col("q")[1].alias("p90_delay_s"),
         F.col("q")[2].alias("p99_delay_s"), "max_delay_s", "n_over_1h", "n_over_24h",
     )
+
+
+def door_visit_trend(footfall: DataFrame) -> DataFrame:
+    """Linear trend of each door's weekly visits over the span.
+
+    ``slope`` is the least-squares change in weekly visits per week
+    (``regr_slope`` over the weeks, an ordinary aggregate), and
+    ``rel_slope`` the same as a share of the door's mean weekly visits, so
+    doors losing traffic stand out whatever their size.
+    """
+    weekly = footfall.groupBy("door_name", "store_id", week_start("open_date").alias("week")).agg(
+        F.sum("visits_nb").cast("double").alias("visits"))
+    week_no = (F.datediff("week", F.lit(date(1970, 1, 5))) / 7).cast("double")
+    per_door = weekly.groupBy("door_name", "store_id").agg(
+        F.count("*").cast("int").alias("n_weeks"),
+        F.avg("visits").alias("mean_weekly_visits"),
+        F.regr_slope("visits", week_no).alias("slope"),
+    )
+    return per_door.withColumn(
+        "rel_slope",
+        F.when(F.col("mean_weekly_visits") != 0, F.col("slope") / F.col("mean_weekly_visits")))

@@ -253,3 +253,32 @@ def reconcile_counter_vs_provider(footfall: DataFrame, curated: DataFrame) -> Da
         (F.col("reported") - F.col("counted")).alias("diff"),
         F.when(F.col("counted") != 0, F.col("reported") / F.col("counted")).alias("ratio"),
     )
+
+
+def provider_delivery_sla(readings: DataFrame, sensors: DataFrame,
+                          close_hour: int = 20) -> DataFrame:
+    """How long after each day's close the provider delivered its readings.
+
+    Per catalog door and open day with open-slot rows in the export: hours
+    from the close (``close_hour`` on the day) to the first and to the last
+    load, the number of distinct loads and the slots delivered.
+    """
+    doors = sensors.where(F.col("door_name").isNotNull()).select("door_name").distinct()
+    close = F.col("open_date").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(close_hour))
+    per_day = open_slot_rows(readings).groupBy("door_name", "open_date").agg(
+        F.min("loaded_at").alias("first_load"),
+        F.max("loaded_at").alias("last_load"),
+        # Both sets are small per door-day (a few loads, at most 12 hours).
+        F.size(F.collect_set("loaded_at")).cast("long").alias("n_loads"),
+        F.size(F.collect_set("hour")).cast("int").alias("n_slots"),
+    )
+
+    def hours(ts: str):
+        return F.timestamp_diff("SECOND", close, F.col(ts)) / 3600.0
+
+    return per_day.join(doors, "door_name", "left_semi").select(
+        "door_name", "open_date",
+        hours("first_load").alias("first_delay_h"),
+        hours("last_load").alias("last_delay_h"),
+        "n_loads", "n_slots",
+    )

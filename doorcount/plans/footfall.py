@@ -126,3 +126,7 @@ def store_hour_heatmap(spark: SparkSession, folder: str) -> DataFrame:
 def passage_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
     return ff.passage_arrival_lag(read_table(spark, folder, "passages"),
                                   read_table(spark, folder, "sensors"))
+
+
+def door_visit_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return ff.door_visit_trend(hourly_footfall(spark, folder))

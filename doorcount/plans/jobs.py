@@ -85,6 +85,8 @@ JOBS: dict[str, Job] = {
     "passage_arrival_lag": footfall.passage_arrival_lag,
     "sensor_fault_episodes": provider.sensor_fault_episodes,
     "suggest_door_aliases": footfall.suggest_door_aliases,
+    "door_visit_trend": footfall.door_visit_trend,
+    "provider_delivery_sla": provider.provider_delivery_sla,
     # continuous jobs, run to the end of the landed files
     "stream_dedupe_passages": stream_passages.stream_dedupe_passages,
     "stream_hourly_footfall": stream_passages.stream_hourly_footfall,

@@ -199,3 +199,8 @@ def sensor_fault_episodes(spark: SparkSession, folder: str) -> DataFrame:
 def reconcile_counter_vs_provider(spark: SparkSession, folder: str) -> DataFrame:
     return rd.reconcile_counter_vs_provider(hourly_footfall(spark, folder),
                                             curated_readings(spark, folder))
+
+
+def provider_delivery_sla(spark: SparkSession, folder: str) -> DataFrame:
+    return rd.provider_delivery_sla(read_table(spark, folder, "readings"),
+                                    read_table(spark, folder, "sensors"))
