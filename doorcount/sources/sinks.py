@@ -31,9 +31,15 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Write ``df`` to ``path``, replacing only the partitions present in ``df``."""
+    """Write ``df`` to ``path``, replacing only the partitions present in ``df``.
+
+    The ``rebalance`` hint lets adaptive execution cluster rows by partition
+    value and cut them into output files of the advisory size: a date is
+    not spread as small files over every task, and a large date is still
+    split over several tasks.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_by).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
@@ -62,14 +68,13 @@ def upsert_latest(spark: SparkSession, updates: DataFrame, path: str, key: list[
 
     The latest version has the greatest ``order_by`` values (the smallest
     with ``earliest``).  Only partitions touched by ``updates`` are read back,
-    merged and rewritten.  The merged rows are checkpointed to the shared
-    checkpoint folder before the overwrite, so the write never reads the
-    files it replaces.  Because the winner of a key depends only on the set
+    merged and rewritten.  When existing rows are merged, the result is
+    checkpointed to the shared checkpoint folder before the overwrite, so the
+    write never reads the files it replaces.  Because the winner of a key depends only on the set
     of its versions, replaying the same updates, or feeding them in batches,
     yields the same table.
     """
     columns = updates.columns
-    merged = updates
     if table_exists(spark, path):
         touched = updates.select(partition_by).distinct()
         current = (
@@ -77,9 +82,11 @@ def upsert_latest(spark: SparkSession, updates: DataFrame, path: str, key: list[
             .join(touched, partition_by, "left_semi")
             .select(*columns)
         )
-        merged = current.unionByName(updates)
-    merged = reliable_checkpoint(
-        latest_per_key(merged, key, order_by, earliest).select(*columns))
+        merged = reliable_checkpoint(latest_per_key(
+            current.unionByName(updates), key, order_by, earliest).select(*columns))
+    else:
+        # A new table reads nothing it will replace, so no checkpoint is needed.
+        merged = latest_per_key(updates, key, order_by, earliest).select(*columns)
     overwrite_partitions(merged, path, [partition_by])
     return spark.read.parquet(path).select(*columns)
 
@@ -88,7 +95,10 @@ def write_text_lines(df: DataFrame, column: str, path: str,
                      partition_by: list[str] | None = None) -> None:
     """Write one text line per row (e.g. one JSON envelope per line)."""
     columns = [column] + list(partition_by or [])
-    writer = df.select(*columns).write.mode("overwrite")
+    rows = df.select(*columns)
+    if partition_by:
+        rows = rows.hint("rebalance", *partition_by)
+    writer = rows.write.mode("overwrite")
     if partition_by:
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
     writer.text(path)
