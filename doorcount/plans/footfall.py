@@ -36,6 +36,7 @@ def write_hourly_footfall(spark: SparkSession, folder: str, target: str,
 
 
 def clean_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Deduplicated passages with a time and an exact catalog door."""
     return ps.clean_passages(read_table(spark, folder, "passages"),
                              read_table(spark, folder, "sensors"))
 
@@ -63,24 +64,29 @@ def write_clean_passages(spark: SparkSession, folder: str, target: str,
 
 
 def unrouted_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages without a known door or a time, grouped by raw door name."""
     return ps.unrouted_passages(read_table(spark, folder, "passages"),
                                 read_table(spark, folder, "sensors"))
 
 
 def suggest_door_aliases(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog door suggested for each unknown door name seen in the passages."""
     return ps.suggest_door_aliases(read_table(spark, folder, "passages"),
                                    read_table(spark, folder, "sensors"))
 
 
 def filter_opening_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages crossing within opening hours 8 to 19, repeats kept."""
     return ps.filter_opening_hours(read_table(spark, folder, "passages"))
 
 
 def count_hourly_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct passages per door name as written, date and hour."""
     return ps.count_hourly_visits(read_table(spark, folder, "passages"))
 
 
 def daily_store_footfall(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits per store and open day with the busiest door and hour."""
     return ff.daily_store_footfall(hourly_footfall(spark, folder))
 
 
@@ -91,42 +97,52 @@ def write_daily_store_footfall(spark: SparkSession, folder: str, target: str) ->
 
 
 def door_share_of_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Each door's share of its store's weekly visits."""
     return ff.door_share_of_store(hourly_footfall(spark, folder))
 
 
 def weekday_hour_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean and maximum visits per door, weekday and hour."""
     return ff.weekday_hour_profile(hourly_footfall(spark, folder))
 
 
 def peak_hour_per_door_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Each door's busiest hour on each open day."""
     return ff.peak_hour_per_door_day(hourly_footfall(spark, folder))
 
 
 def top_doors_per_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Each store's three busiest doors over the span."""
     return ff.top_doors_per_store(hourly_footfall(spark, folder), k=3)
 
 
 def week_over_week_store_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """Each store's weekly visits against the week before."""
     return ff.week_over_week_store_visits(hourly_footfall(spark, folder))
 
 
 def rolling_7day_door_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """Each door's visits over the seven days ending on each open day."""
     return ff.rolling_7day_door_visits(hourly_footfall(spark, folder))
 
 
 def late_passage_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """Door-day counts raised by passages that arrived after the daily close."""
     return ff.late_passage_restatement(read_table(spark, folder, "passages"),
                                        read_table(spark, folder, "sensors"))
 
 
 def store_hour_heatmap(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits per store, weekday and hour summed over its doors."""
     return ff.store_hour_heatmap(hourly_footfall(spark, folder))
 
 
 def passage_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Arrival delay quantiles and late counts per catalog door and open day."""
     return ff.passage_arrival_lag(read_table(spark, folder, "passages"),
                                   read_table(spark, folder, "sensors"))
 
 
 def door_visit_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Least-squares trend of each door's weekly visits."""
     return ff.door_visit_trend(hourly_footfall(spark, folder))

@@ -21,10 +21,12 @@ SERVED_COLUMNS = ["request_id", "status", "response_code", "message", "datas", "
 
 
 def parse_open_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Request date texts parsed as the service accepts them."""
     return rq.parse_open_dates(read_table(spark, folder, "requests"))
 
 
 def attach_sensor_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Each request's door parameters, default fault rates filled in."""
     requests = read_table(spark, folder, "requests").select("request_id", "door_name")
     return pr.attach_sensor_profile(requests, read_table(spark, folder, "sensors")).select(
         "request_id", "door_name", "door_known", "store_id", "avg_door_passes",
@@ -32,6 +34,7 @@ def attach_sensor_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Outcome status, code and message of every request."""
     return rq.validate_requests(
         read_table(spark, folder, "requests"), read_table(spark, folder, "sensors")
     ).select("request_id", "door_name", "open_date", "parsed_date", "status",
@@ -46,6 +49,7 @@ def served_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def serve_visit_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Bulk answers: outcome plus the day's hour-ordered readings."""
     return served_requests(spark, folder).select(*SERVED_COLUMNS)
 
 
@@ -64,15 +68,18 @@ def run_serve_visit_requests(spark: SparkSession, folder: str, target: str) -> D
 
 
 def to_visit_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Each served request rendered as the service's JSON envelope."""
     return env.to_visit_payloads(served_requests(spark, folder))
 
 
 def request_status_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests per received day and outcome status."""
     return rq.request_status_daily(served_requests(spark, folder)).select(
         "request_day", "status", "n_requests", "n_doors", "share")
 
 
 def door_request_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog doors ranked by how often they are requested."""
     return rq.door_request_demand(served_requests(spark, folder),
                                   read_table(spark, folder, "sensors"))
 
@@ -83,14 +90,17 @@ def payload_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_visit_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per hourly element of every accepted provider envelope."""
     return payload_rows(spark, folder).drop("pos")
 
 
 def quarantine_visit_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed provider rows that are not acceptable success envelopes."""
     return env.quarantine_visit_payloads(read_table(spark, folder, "visit_payloads"))
 
 
 def ingest_visit_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings store from the envelopes: the latest fetch per slot."""
     return env.latest_fetch_per_slot(payload_rows(spark, folder))
 
 
@@ -114,10 +124,12 @@ def run_ingest_visit_payloads(spark: SparkSession, landed: DataFrame, store: str
 
 
 def payload_refetch_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Slots whose value changed between the first and latest fetch."""
     return env.payload_refetch_changes(payload_rows(spark, folder))
 
 
 def merge_provider_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """Both provider feeds unified per slot, the later delivery winning."""
     return rd.merge_provider_feeds(curated_readings(spark, folder),
                                    ingest_visit_payloads(spark, folder))
 
@@ -140,6 +152,7 @@ def run_merge_provider_feeds(spark: SparkSession, export: DataFrame, api: DataFr
 
 
 def publish_day_envelopes(spark: SparkSession, folder: str) -> DataFrame:
+    """One success envelope per door and open day from in-house counts."""
     return env.publish_day_envelopes(hourly_footfall(spark, folder))
 
 
@@ -186,6 +199,7 @@ def run_daily_fetch_all_doors(spark: SparkSession, folder: str, target: str,
 
 
 def catalog_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Door names of the catalog and the feeds with their coverage counts."""
     return cat.catalog_coverage(read_table(spark, folder, "sensors"),
                                 read_table(spark, folder, "passages"),
                                 read_table(spark, folder, "readings"),
