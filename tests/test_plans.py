@@ -18,10 +18,11 @@ def plan_text(df) -> str:
 
 
 @pytest.mark.parametrize("name", LAZY)
-def test_no_python_udf(spark, small, name):
+def test_no_python_udf_and_no_cross_join(spark, small, name):
     text = plan_text(JOBS[name](spark, small))
-    for marker in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas"):
-        assert marker not in text, name
+    for marker in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas",
+                   "CartesianProduct", "BroadcastNestedLoopJoin"):
+        assert marker not in text, (name, marker)
 
 
 def test_footfall_scan_prunes_and_pushes_filters(spark, small):
