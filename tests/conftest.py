@@ -21,7 +21,6 @@ def data_dir(scale: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    checkpoints = tempfile.mkdtemp(prefix="doorcount-test-ckpt-")
     session = (
         SparkSession.builder.master("local[8]")
         .appName("doorcount-tests")
@@ -30,12 +29,18 @@ def spark():
         .config("spark.sql.ansi.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.checkpoint.dir", checkpoints)
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    session.sparkContext.setCheckpointDir(checkpoints)
+    # Use the checkpoint folder the installation names; only a bare
+    # installation gets a fresh local one for the tests.
+    folder = session.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        folder = tempfile.mkdtemp(prefix="doorcount-test-ckpt-")
+        session.conf.set("spark.checkpoint.dir", folder)
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(folder)
     yield session
     session.stop()
 
