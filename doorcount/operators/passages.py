@@ -23,6 +23,19 @@ def catalog_doors(sensors: DataFrame) -> DataFrame:
     return sensors.select("door_name").where(F.col("door_name").isNotNull()).distinct()
 
 
+def unknown_door_names(passages: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Non-null door names seen in the passages that are not catalog keys.
+
+    Computed from the distinct names only (a map-side aggregate of one
+    column), so the catalog is joined with a few thousand names rather than
+    with the raw crossings.  The result holds the variants and strays, which
+    stay few however large the catalog grows, so adaptive execution can
+    broadcast it against the raw rows without shuffling them by door.
+    """
+    seen = passages.where(F.col("door_name").isNotNull()).select("door_name").distinct()
+    return seen.join(catalog_doors(sensors), "door_name", "left_anti")
+
+
 def clean_passages(passages: DataFrame, sensors: DataFrame) -> DataFrame:
     """One row per passage with a time and a catalog door.
 
@@ -32,8 +45,11 @@ def clean_passages(passages: DataFrame, sensors: DataFrame) -> DataFrame:
     hours, weekdays and arrival delays are kept.
     """
     usable = passages.where(F.col("ts").isNotNull() & F.col("door_name").isNotNull())
-    routed = usable.join(catalog_doors(sensors), "door_name", "left_semi")
-    return routed.dropDuplicates(["passage_id"]).select(*PASSAGE_COLUMNS)
+    routed = usable.join(unknown_door_names(passages, sensors), "door_name", "left_anti")
+    # Rows sharing a passage_id are whole copies, so a plain distinct keeps
+    # one per passage; unlike a first()-based dedup it runs as a hash
+    # aggregate and never sorts the crossings.
+    return routed.select(*PASSAGE_COLUMNS).distinct()
 
 
 def unrouted_passages(passages: DataFrame, sensors: DataFrame) -> DataFrame:
@@ -43,11 +59,12 @@ def unrouted_passages(passages: DataFrame, sensors: DataFrame) -> DataFrame:
     time is NULL.  NULL names form their own group.  Counts are of distinct
     passages.
     """
-    known = catalog_doors(sensors).withColumn("known_door", F.lit(True))
+    unknown = unknown_door_names(passages, sensors).withColumn("_unknown", F.lit(True))
     flagged = (
         passages.select("passage_id", "door_name", "ts")
-        .join(known, "door_name", "left")
-        .withColumn("known_door", F.coalesce("known_door", F.lit(False)))
+        .join(unknown, "door_name", "left")
+        .withColumn("known_door",
+                    F.col("door_name").isNotNull() & F.col("_unknown").isNull())
         .where(~F.col("known_door") | F.col("ts").isNull())
     )
     # One row per passage first (repeats are identical), then plain counts.
@@ -112,8 +129,7 @@ def suggest_door_aliases(passages: DataFrame, sensors: DataFrame) -> DataFrame:
     """
     doors = catalog_doors(sensors)
     unknown = (
-        passages.where(F.col("door_name").isNotNull())
-        .join(doors, "door_name", "left_anti")
+        passages.join(unknown_door_names(passages, sensors), "door_name", "left_semi")
         .groupBy("door_name")
         .agg(F.count_distinct("passage_id").alias("n_passages"))
     )

@@ -40,17 +40,17 @@ def set_aside_readings(readings: DataFrame) -> DataFrame:
 def load_provider_readings(readings: DataFrame) -> DataFrame:
     """Curated readings: one row per open slot, the latest load winning.
 
-    ``max(struct(loaded_at, visits_nb))`` picks the latest version with a
-    partial (map-side) aggregate; rows equal in slot and load time are whole
-    repeats, so the pick is deterministic.  Values are copied as they are:
-    NULL stays NULL, fractions and negative values stay.
+    ``max_by(visits_nb, loaded_at)`` picks the latest version with a
+    partial (map-side) hash aggregate; rows equal in slot and load time are
+    whole repeats, so the pick is deterministic.  Values are copied as they
+    are: NULL stays NULL, fractions and negative values stay.
     """
-    latest = (
+    return (
         open_slot_rows(readings)
         .groupBy(*SLOT)
-        .agg(F.max(F.struct("loaded_at", "visits_nb")).alias("latest"))
+        .agg(F.max_by("visits_nb", "loaded_at").alias("visits_nb"),
+             F.max("loaded_at").alias("loaded_at"))
     )
-    return latest.select(*SLOT, "latest.visits_nb", "latest.loaded_at")
 
 
 def mark_closed_days(readings: DataFrame, closed_weekdays=CLOSED_WEEKDAYS) -> DataFrame:
@@ -191,14 +191,15 @@ def reading_completeness(readings: DataFrame, sensors: DataFrame,
     )
     per_slot = per_load.groupBy(*SLOT).agg(
         F.count("*").alias("n_loads"),
-        F.max(F.struct("loaded_at", "visits_nb")).alias("latest"),
+        F.max_by("visits_nb", "loaded_at").alias("latest_value"),
+        F.max("loaded_at").alias("latest_load"),
     )
     late_from = F.date_add("open_date", late_after_days).cast("timestamp_ntz")
     per_day = per_slot.groupBy("door_name", "open_date").agg(
         F.count("*").cast("int").alias("n_present"),
-        F.count_if(F.col("latest.visits_nb").isNull()).cast("int").alias("n_null"),
+        F.count_if(F.col("latest_value").isNull()).cast("int").alias("n_null"),
         F.count_if(F.col("n_loads") > 1).cast("int").alias("n_restated"),
-        F.count_if(F.col("latest.loaded_at") > late_from).cast("int").alias("n_late"),
+        F.count_if(F.col("latest_load") > late_from).cast("int").alias("n_late"),
     )
     curated_doors = per_slot.select("door_name")
     days = (

@@ -52,10 +52,11 @@ def write_clean_passages(spark: SparkSession, folder: str, target: str,
     sensors = read_table(spark, folder, "sensors")
     clean = ps.clean_passages(passages, sensors).withColumn("crossing_date", F.to_date("ts"))
     overwrite_partitions(clean, target, ["crossing_date"])
-    known = ps.catalog_doors(sensors).withColumn("_known", F.lit(True))
+    unknown = ps.unknown_door_names(passages, sensors).withColumn("_unknown", F.lit(True))
     rejected = (
-        passages.join(known, "door_name", "left")
-        .where(F.col("_known").isNull() | F.col("ts").isNull())
+        passages.join(unknown, "door_name", "left")
+        .where(F.col("door_name").isNull() | F.col("_unknown").isNotNull()
+               | F.col("ts").isNull())
         .select(*ps.PASSAGE_COLUMNS)
     )
     overwrite_partitions(rejected.withColumn("arrival_date", F.to_date("received_at")),

@@ -167,8 +167,9 @@ def start_outage_alerts(spark: SparkSession, folder: str, out: str, min_hours: i
         session = batch.sparkSession
         slots = batch.where(F.col("hour").isNotNull() & is_open_slot("open_date", "hour"))
         earliest = slots.groupBy(*SLOT).agg(
-            F.min(F.struct("loaded_at", "visits_nb")).alias("f")
-        ).select(*SLOT, "f.visits_nb", "f.loaded_at").persist()
+            F.min_by("visits_nb", "loaded_at").alias("visits_nb"),
+            F.min("loaded_at").alias("loaded_at"),
+        ).persist()
         store = upsert_latest(session, earliest, first, key=SLOT,
                               order_by=["loaded_at"], partition_by="open_date",
                               earliest=True)
