@@ -24,6 +24,21 @@ from doorcount.functions.calendar import (
 SLOT = ["door_name", "open_date", "hour"]
 
 
+def _peak_key(visits: str, hour: str):
+    """One long ordering hours by visits, then earliest hour: ``max`` of it
+    is the peak, and a long keeps the aggregate hash-based (a struct would
+    force a sort-based one)."""
+    return F.col(visits).cast("long") * 100 + (99 - F.col(hour))
+
+
+def _peak_hour(key: str):
+    return (99 - F.pmod(F.col(key), 100)).cast("int")
+
+
+def _peak_visits(key: str):
+    return F.floor(F.col(key) / 100).cast("long")
+
+
 def door_slot_grid(doors: DataFrame, start: date, end: date) -> DataFrame:
     """Every open slot of every row of ``doors`` from ``start`` to ``end``.
 
@@ -103,9 +118,9 @@ def door_day_totals(footfall: DataFrame) -> DataFrame:
 def daily_store_footfall(footfall: DataFrame) -> DataFrame:
     """Visits per store and open day, with the busiest door and the peak hour.
 
-    Ties for the busiest door go to the smallest door name (byte order), ties
-    for the peak hour to the earliest hour; both are taken with ``min`` over a
-    struct whose first field is the negated visits.
+    Ties for the busiest door go to the smallest door name (byte order),
+    taken with ``min`` over a struct whose first field is the negated visits;
+    ties for the peak hour go to the earliest hour.
     """
     by_door = door_day_totals(footfall).groupBy("store_id", "open_date").agg(
         F.sum("day_visits").alias("visits"),
@@ -116,7 +131,7 @@ def daily_store_footfall(footfall: DataFrame) -> DataFrame:
         footfall.groupBy("store_id", "open_date", "hour")
         .agg(F.sum("visits_nb").alias("hour_visits"))
         .groupBy("store_id", "open_date")
-        .agg(F.min(F.struct((-F.col("hour_visits")).alias("neg"), F.col("hour"))).alias("best_hour"))
+        .agg(F.max(_peak_key("hour_visits", "hour")).alias("best_hour"))
     )
     return by_door.join(by_hour, ["store_id", "open_date"]).select(
         "store_id",
@@ -124,7 +139,7 @@ def daily_store_footfall(footfall: DataFrame) -> DataFrame:
         "visits",
         "n_doors",
         F.col("best_door.door_name").alias("busiest_door"),
-        F.col("best_hour.hour").alias("peak_hour"),
+        _peak_hour("best_hour").alias("peak_hour"),
     )
 
 
@@ -162,16 +177,16 @@ def peak_hour_per_door_day(footfall: DataFrame) -> DataFrame:
     """Each door's busiest hour per open day (earliest on ties, NULL on empty days)."""
     per_day = footfall.groupBy("door_name", "open_date").agg(
         F.sum("visits_nb").alias("day_visits"),
-        F.min(F.struct((-F.col("visits_nb")).alias("neg"), F.col("hour"))).alias("best"),
+        F.max(_peak_key("visits_nb", "hour")).alias("best"),
     )
     empty = F.col("day_visits") == 0
     return per_day.select(
         "door_name",
         "open_date",
         "day_visits",
-        F.when(~empty, F.col("best.hour")).alias("peak_hour"),
-        F.when(empty, F.lit(0).cast("long")).otherwise(-F.col("best.neg")).alias("peak_visits"),
-        F.when(~empty, -F.col("best.neg") / F.col("day_visits")).alias("peak_share"),
+        F.when(~empty, _peak_hour("best")).alias("peak_hour"),
+        F.when(empty, F.lit(0).cast("long")).otherwise(_peak_visits("best")).alias("peak_visits"),
+        F.when(~empty, _peak_visits("best") / F.col("day_visits")).alias("peak_share"),
     )
 
 
