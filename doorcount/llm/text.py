@@ -53,7 +53,7 @@ _BYTE_POWERS, _WORD_POWERS = _Powers(_BYTE_BASE), _Powers(_WORD_BASE)
 
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread every input bit over all 64 output bits."""
-    h = h ^ (h >> np.uint64(32))
+    h = h ^ h >> np.uint64(32)
     h *= np.uint64(0xD6E8FEB86659FD93)
     h ^= h >> np.uint64(32)
     h *= np.uint64(0xD6E8FEB86659FD93)
@@ -68,10 +68,16 @@ def distinct(values: np.ndarray) -> np.ndarray:
 
 
 def _run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, powers: _Powers) -> np.ndarray:
-    up, down = powers.upto(len(values) + 1)
-    total = np.zeros(len(values) + 1, dtype=np.uint64)
-    np.cumsum(values * up[:-1], out=total[1:])
-    return mix((total[ends] - total[starts]) * down[starts])
+    """Hashes of the runs ``values[start:end]``; ``values`` is overwritten."""
+    if not len(starts):
+        return np.zeros(0, dtype=np.uint64)
+    up, down = powers.upto(len(values))
+    values *= up
+    np.cumsum(values, out=values)
+    runs = values[ends - 1]
+    runs -= np.where(starts > 0, values[starts - 1], np.uint64(0))
+    runs *= down[starts]
+    return mix(runs)
 
 
 @dataclass
@@ -96,7 +102,7 @@ class Words:
         """First words and hashes of all runs of ``k`` words inside one text."""
         left = np.repeat(self.first[1:], self.counts) - np.arange(len(self.hashes))
         at = np.flatnonzero(left >= k)
-        return at, _run_hashes(self.hashes, at, at + k, _WORD_POWERS)
+        return at, _run_hashes(self.hashes.copy(), at, at + k, _WORD_POWERS)
 
     def strings(self, which: np.ndarray) -> pa.Array:
         """The chosen words as Arrow binary values."""

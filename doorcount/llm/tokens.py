@@ -18,7 +18,7 @@ import pyarrow as pa
 from doorcount.llm.text import gather, numbered, text_bytes, words
 
 #: Words kept in each of the two generations of a worker's cache.
-CACHE_WORDS = 400_000
+CACHE_WORDS = 700_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
