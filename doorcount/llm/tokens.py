@@ -2,23 +2,25 @@
 
 The encoder serves tokenizer files whose normaliser lower-cases and whose
 pre-tokenizer drops white space, so that no token spans two words.  Each
-distinct word goes through the tokenizers library once per cache; texts are
-then put together from the bytes of their words' ids.
+distinct word goes through the tokenizers library once per worker and is then
+found by its 64-bit hash.
 """
 
 from __future__ import annotations
 
 import functools
 import os
-from array import array
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 
 from doorcount.llm.text import gather, numbered, text_bytes, words
 
-#: Words kept in each of the two generations of a worker's cache.
-CACHE_WORDS = 700_000
+#: Words kept in each of the two generations of a worker's cache of counts.
+CACHE_WORDS = 400_000
+#: Slots of a worker's table of encoded words; it starts anew when half of them are taken.
+TABLE_SLOTS = 1 << 22
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -59,6 +61,41 @@ class Cache(dict):
         return value
 
 
+class WordTable:
+    """Ids of words by their 64-bit hashes: open addressing, whole arrays at a time."""
+
+    def __init__(self, dtype: np.dtype, slots: int = TABLE_SLOTS):
+        self.keys = np.zeros(slots, dtype=np.uint64)
+        self.starts, self.lengths = np.zeros(slots, dtype=np.int32), np.zeros(slots, dtype=np.int32)
+        self.ids, self.used, self.taken = np.zeros(1 << 16, dtype=dtype), 0, 0
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The slot of each hash, or of the empty place where it would go."""
+        mask = np.int64(len(self.keys) - 1)
+        slots = hashes.view(np.int64) & mask
+        left = np.arange(len(hashes))
+        while len(left):
+            held = self.keys[slots[left]]
+            left = left[(held != hashes[left]) & (held != 0)]
+            slots[left] = slots[left] + 1 & mask
+        return slots
+
+    def add(self, hashes: np.ndarray, ids: np.ndarray, lengths: np.ndarray) -> None:
+        """Add distinct hashes that are not in the table yet."""
+        while self.used + len(ids) > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
+        self.ids[self.used:self.used + len(ids)] = ids
+        starts = self.used + np.cumsum(lengths) - lengths
+        self.used, self.taken = self.used + len(ids), self.taken + len(hashes)
+        left = np.arange(len(hashes))
+        while len(left):
+            slots = self.find(hashes[left])
+            self.keys[slots] = hashes[left]  # of several for one slot the last stays, the others look on
+            won = self.keys[slots] == hashes[left]
+            self.starts[slots[won]], self.lengths[slots[won]] = starts[left[won]], lengths[left[won]]
+            left = left[~won]
+
+
 class WordEncoder:
     """Encodes texts; ``dtype`` is the unsigned type that holds every id."""
 
@@ -69,32 +106,34 @@ class WordEncoder:
         whole, parts = (self._ids(x) for x in ("A b", "a"))
         if whole != parts + self._ids("B"):
             raise ValueError("the tokenizer keeps white space or upper case, so words can't be encoded alone")
-        self.cache = Cache(self._encode)
+        self.table = WordTable(self.dtype)
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _encode(self, word: bytes) -> bytes:
-        text = word.decode()
+    def _encode(self, word: bytes) -> list[int]:
         # Plain lower-case letters pass the normaliser and pre-tokenizer as they are.
-        ids = [t.id for t in self.model.tokenize(text)] if word.isalpha() and word.islower() else self._ids(text)
-        return array(self.dtype.char, ids).tobytes()
+        return [t.id for t in self.model.tokenize(word.decode())] if word.isalpha() and word.islower() else self._ids(word.decode())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and where each text begins; null gives none."""
         special = b"<|" in text_bytes(texts)[0].tobytes()  # these are told apart by case
         found = words(texts, lower=not special, split_stops=not special)
-        if not len(found.hashes):
-            return np.zeros(0, dtype=self.dtype), np.zeros(len(texts) + 1, dtype=np.int64)
-        numbers, places = numbered(found.hashes)
-        raw = found.data.tobytes() if special else found.data.tobytes().lower()
-        coded = [self.cache[raw[a:b]] for a, b in zip(found.starts[places].tolist(), found.ends[places].tolist())]
-        lengths = np.fromiter(map(len, coded), dtype=np.int64, count=len(coded)) // self.dtype.itemsize
-        pool = np.frombuffer(b"".join(coded), dtype=self.dtype)
-        starts = np.cumsum(lengths) - lengths
-        sizes = lengths[numbers]
-        ends = np.concatenate([[0], np.cumsum(sizes)])
-        return pool[gather(starts[numbers], sizes)], ends[found.first]
+        numbers, places = numbered(np.maximum(found.hashes, np.uint64(1)))
+        own = np.maximum(found.hashes[places], np.uint64(1))
+        if self.table.taken + len(own) > len(self.table.keys) // 2:
+            self.table = WordTable(self.dtype, max(TABLE_SLOTS, 4 << len(own).bit_length()))
+        slots = self.table.find(own)
+        new = np.flatnonzero(self.table.keys[slots] == 0)
+        if len(new):
+            raw = found.data.tobytes() if special else found.data.tobytes().lower()
+            at = places[new]
+            coded = [self._encode(raw[a:b]) for a, b in zip(found.starts[at].tolist(), found.ends[at].tolist())]
+            self.table.add(own[new], np.fromiter(chain.from_iterable(coded), dtype=self.dtype), np.array([len(x) for x in coded]))
+            slots = self.table.find(own)
+        sizes = self.table.lengths[slots][numbers]
+        ids = self.table.ids[gather(self.table.starts[slots][numbers], sizes)]
+        return ids, np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])[found.first]
 
 
 @functools.lru_cache(maxsize=2)
