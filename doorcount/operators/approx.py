@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 
 from doorcount.operators.passages import count_hourly_visits
 
-# HyperLogLog++ relative standard deviation; 1% keeps every estimate within
-# a few percent while each sketch stays a few kilobytes.
-DISTINCT_RSD = 0.01
+# Log2 of the registers of a distinct-count sketch: about 1.6% standard error.
+# A sketch of few passages stays as small as their hashes.
+SKETCH_SIZE = 12
 
 # Quantile summaries with relative rank error 1 / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_passages(passages: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_passages(passages: DataFrame, size: int = SKETCH_SIZE) -> DataFrame:
     """Estimated distinct passages per door name as written and calendar date.
 
     Repeated deliveries hash to the same sketch register, so they are not
@@ -30,7 +30,7 @@ def approx_distinct_passages(passages: DataFrame, rsd: float = DISTINCT_RSD) ->
     return (
         passages.where(F.col("door_name").isNotNull() & F.col("ts").isNotNull())
         .groupBy("door_name", F.to_date("ts").alias("open_date"))
-        .agg(F.approx_count_distinct("passage_id", rsd).alias("distinct_passages"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("passage_id", size)).alias("distinct_passages"))
     )
 
 

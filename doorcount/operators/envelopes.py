@@ -37,6 +37,18 @@ WRITE_OPTIONS = {"ignoreNullFields": "false"}
 OBJECT_PATTERN = r"^\s*\{[\s\S]*\}\s*$"
 
 
+def _is_json_type(text: Column, field: str, kind: str) -> Column:
+    """Whether ``sensor_visits.field`` is a JSON value of ``kind``, not text that looks like one."""
+    value = F.try_variant_get(F.try_parse_json(text), f"$.sensor_visits.{field}", "variant")
+    return F.coalesce(F.lower(F.schema_of_variant(value)).startswith(kind), F.lit(False))
+
+
+def accepted_days(raw: DataFrame, col: str = "value") -> DataFrame:
+    """Door and date of every accepted envelope, those without readings included."""
+    return parse_envelopes(raw, col).where("accepted").select(
+        F.col("env.sensor_visits.door_name").alias("door_name"), F.col("parsed_date").alias("open_date"))
+
+
 def parse_envelopes(raw: DataFrame, col: str = "value") -> DataFrame:
     """Add ``env`` (parsed top level), ``accepted`` and ``parsed_date`` to landed rows."""
     env = F.from_json(F.col(col), schemas.ENVELOPE, JSON_OPTIONS)
@@ -46,6 +58,8 @@ def parse_envelopes(raw: DataFrame, col: str = "value") -> DataFrame:
         F.col("env").isNotNull()
         & F.col(f"env.{schemas.CORRUPT_COLUMN}").isNull()
         & F.col(col).rlike(OBJECT_PATTERN)
+        # Inside brackets, one object is an array of one; trailing text or a second object is not.
+        & (F.size(F.from_json(F.concat(F.lit("["), F.col(col), F.lit("]")), "array<string>", JSON_OPTIONS)) == 1)
     )
     parsed = parsed.withColumns({
         "complete": F.coalesce(complete, F.lit(False)),
@@ -55,8 +69,9 @@ def parse_envelopes(raw: DataFrame, col: str = "value") -> DataFrame:
         F.col("complete")
         & (F.col("env.responseCode") == 200)
         & visits.getField("door_name").isNotNull()
+        & _is_json_type(F.col(col), "door_name", "string")
         & F.col("parsed_date").isNotNull()
-        & F.coalesce(visits.getField("datas").startswith("["), F.lit(False))
+        & _is_json_type(F.col(col), "datas", "array")
     )
     return parsed.withColumn("accepted", F.coalesce(accepted, F.lit(False)))
 

@@ -17,7 +17,7 @@ from doorcount.config import (
     DYSFUNCTION_RATIO,
     UNDERCOUNT_FACTOR,
 )
-from doorcount.operators.profiles import with_hour_weight
+from doorcount.operators.profiles import fault_flag, with_hour_weight
 from doorcount.operators.readings import apply_fault_entries, reduce_fault_log
 from doorcount.session import reliable_checkpoint
 
@@ -137,16 +137,6 @@ def sensor_fault_episodes(flagged: DataFrame) -> DataFrame:
     ).drop("run")
 
 
-def _ratio_flag(expected_mean: str, ratio: float):
-    """Flag of a reading against ``expected_mean x weight`` (NULL mean: breakdowns only)."""
-    return (
-        F.when(F.col("visits_nb").isNull(), F.lit("breakdown"))
-        .when(F.col(expected_mean).isNotNull()
-              & (F.col("visits_nb") < F.lit(float(ratio)) * F.col(expected_mean) * F.col("weight")),
-              F.lit("dysfunction"))
-    )
-
-
 def refit_profile_until_stable(curated: DataFrame, sensors: DataFrame, dayparts: DataFrame,
                                ratio: float = DYSFUNCTION_RATIO,
                                max_rounds: int = 20) -> DataFrame:
@@ -172,7 +162,7 @@ def refit_profile_until_stable(curated: DataFrame, sensors: DataFrame, dayparts:
     rows = reliable_checkpoint(rows.join(profile, "door_name", "left").select(
         *SLOT, "visits_nb", "weight",
         F.try_divide("visits_nb", "weight").alias("unweighted"),
-        _ratio_flag("avg_door_passes", ratio).alias("flag"),
+        fault_flag("visits_nb", F.col("avg_door_passes") * F.col("weight"), ratio).alias("flag"),
     ))
     settled = []
     for round_no in range(1, max_rounds + 1):
@@ -182,7 +172,7 @@ def refit_profile_until_stable(curated: DataFrame, sensors: DataFrame, dayparts:
             F.count("unweighted").alias("fit_n"),
         )
         refit = rows.join(fit, "door_name", "left").withColumn(
-            "new_flag", _ratio_flag("fit_avg", ratio))
+            "new_flag", fault_flag("visits_nb", F.col("fit_avg") * F.col("weight"), ratio))
         outcome = reliable_checkpoint(refit.groupBy("door_name").agg(
             F.bool_or(~F.col("flag").eqNullSafe(F.col("new_flag"))).alias("changed"),
             F.first("fit_avg").alias("avg_door_passes"),

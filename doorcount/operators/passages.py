@@ -23,19 +23,6 @@ def catalog_doors(sensors: DataFrame) -> DataFrame:
     return sensors.select("door_name").where(F.col("door_name").isNotNull()).distinct()
 
 
-def unknown_door_names(passages: DataFrame, sensors: DataFrame) -> DataFrame:
-    """Non-null door names seen in the passages that are not catalog keys.
-
-    Computed from the distinct names only (a map-side aggregate of one
-    column), so the catalog is joined with a few thousand names rather than
-    with the raw crossings.  The result holds the variants and strays, which
-    stay few however large the catalog grows, so adaptive execution can
-    broadcast it against the raw rows without shuffling them by door.
-    """
-    seen = passages.where(F.col("door_name").isNotNull()).select("door_name").distinct()
-    return seen.join(catalog_doors(sensors), "door_name", "left_anti")
-
-
 def clean_passages(passages: DataFrame, sensors: DataFrame) -> DataFrame:
     """One row per passage with a time and a catalog door.
 
@@ -43,40 +30,45 @@ def clean_passages(passages: DataFrame, sensors: DataFrame) -> DataFrame:
     catalog key (case, blanks and Unicode matter), are set aside; see
     :func:`unrouted_passages`.  Whole-row repeats collapse to one row.  All
     hours, weekdays and arrival delays are kept.
+
+    Repeats go first, in a shuffle on all columns.  The join with the catalog
+    comes last, so adaptive execution can split the busiest door's rows when
+    the catalog is too large to broadcast.
     """
     usable = passages.where(F.col("ts").isNotNull() & F.col("door_name").isNotNull())
-    routed = usable.join(unknown_door_names(passages, sensors), "door_name", "left_anti")
-    # Rows sharing a passage_id are whole copies, so a plain distinct keeps
-    # one per passage; unlike a first()-based dedup it runs as a hash
-    # aggregate and never sorts the crossings.
-    return routed.select(*PASSAGE_COLUMNS).distinct()
+    return usable.select(*PASSAGE_COLUMNS).distinct().join(
+        catalog_doors(sensors), "door_name", "left_semi").select(*PASSAGE_COLUMNS)
 
 
-def unrouted_passages(passages: DataFrame, sensors: DataFrame) -> DataFrame:
-    """Passages that cannot be routed, grouped by the raw door name.
+def passages_per_name(passages: DataFrame) -> DataFrame:
+    """Distinct passages, those without a time, and first and last time per raw door name.
 
-    A row is unrouted when its door name is NULL or not a catalog key, or its
-    time is NULL.  NULL names form their own group.  Counts are of distinct
-    passages.
+    The first aggregate runs on ``(door_name, passage_id)``, which spreads the
+    busiest door over all tasks; only counts are shuffled by door name.
     """
-    unknown = unknown_door_names(passages, sensors).withColumn("_unknown", F.lit(True))
-    flagged = (
-        passages.select("passage_id", "door_name", "ts")
-        .join(unknown, "door_name", "left")
-        .withColumn("known_door",
-                    F.col("door_name").isNotNull() & F.col("_unknown").isNull())
-        .where(~F.col("known_door") | F.col("ts").isNull())
-    )
-    # One row per passage first (repeats are identical), then plain counts.
-    per_passage = flagged.groupBy("door_name", "known_door", "passage_id").agg(
-        F.max("ts").alias("ts")
-    )
-    return per_passage.groupBy("door_name", "known_door").agg(
+    return passages.groupBy("door_name", "passage_id").agg(F.max("ts").alias("ts")).groupBy("door_name").agg(
         F.count("*").alias("n_passages"),
         F.count_if(F.col("ts").isNull()).alias("n_null_ts"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
-    ).select("door_name", "known_door", "n_passages", "n_null_ts", "first_ts", "last_ts")
+    )
+
+
+def unrouted_passages(passages: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Passages that cannot be routed, grouped by the raw door name.
+
+    A row is unrouted when its door name is NULL or not a catalog key, or its
+    time is NULL.  NULL names form their own group.  Counts are of distinct
+    passages; of a known door only those without a time count.
+    """
+    known = catalog_doors(sensors).withColumn("_known", F.lit(True))
+    counted = passages_per_name(passages).join(known, "door_name", "left").withColumn(
+        "known_door", F.col("_known").isNotNull())
+    unknown_only = lambda column: F.when(~F.col("known_door"), F.col(column)).alias(column)
+    return counted.where(~F.col("known_door") | (F.col("n_null_ts") > 0)).select(
+        "door_name", "known_door",
+        F.when(F.col("known_door"), F.col("n_null_ts")).otherwise(F.col("n_passages")).alias("n_passages"),
+        "n_null_ts", unknown_only("first_ts"), unknown_only("last_ts"))
 
 
 def filter_opening_hours(passages: DataFrame, open_hour: int = OPEN_HOUR,
@@ -129,9 +121,8 @@ def suggest_door_aliases(passages: DataFrame, sensors: DataFrame) -> DataFrame:
     """
     doors = catalog_doors(sensors)
     unknown = (
-        passages.join(unknown_door_names(passages, sensors), "door_name", "left_semi")
-        .groupBy("door_name")
-        .agg(F.count_distinct("passage_id").alias("n_passages"))
+        passages_per_name(passages.where(F.col("door_name").isNotNull()))
+        .select("door_name", "n_passages").join(doors, "door_name", "left_anti")
     )
     keyed = doors.select(F.col("door_name").alias("catalog_door"), door_key().alias("key"))
     unique = keyed.groupBy("key").agg(

@@ -7,7 +7,7 @@ broadcast side a proven bound of 24 rows whatever the configuration.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorcount.config import (
@@ -106,12 +106,12 @@ def flag_sensor_faults(curated: DataFrame, sensors: DataFrame, dayparts: DataFra
                        fault_flag("visits_nb", "expected_visits", ratio).alias("flag"))
 
 
-def fault_flag(value: str, expected: str, ratio: float):
+def fault_flag(value: str, expected: str | Column, ratio: float) -> Column:
     """Flag expression shared by the fixed-ratio rule and the refitting loop."""
+    expected = F.col(expected) if isinstance(expected, str) else expected
     return (
         F.when(F.col(value).isNull(), F.lit("breakdown"))
-        .when(F.col(expected).isNotNull()
-              & (F.col(value) < F.lit(float(ratio)) * F.col(expected)), F.lit("dysfunction"))
+        .when(expected.isNotNull() & (F.col(value) < F.lit(float(ratio)) * expected), F.lit("dysfunction"))
     )
 
 

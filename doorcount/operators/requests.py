@@ -124,11 +124,12 @@ def request_status_daily(served: DataFrame) -> DataFrame:
 def door_request_demand(served: DataFrame, sensors: DataFrame) -> DataFrame:
     """Catalog doors ranked by how often the service is asked about them."""
     doors = sensors.where(F.col("door_name").isNotNull()).select("door_name", "store_id")
-    per_door = served.join(doors, "door_name").groupBy("door_name", "store_id").agg(
+    # Count first: requests for the busiest door never meet in one task.
+    per_door = served.groupBy("door_name").agg(
         F.count("*").alias("n_requests"),
         F.count_if(F.col("status") == "ok").alias("n_ok"),
         F.count_distinct("parsed_date").alias("n_dates"),
-    )
+    ).join(doors, "door_name")
     # Competition rank without a single global sort: rank(v) = 1 + number of
     # doors with more requests.  The distinct request counts v_1 < ... < v_k
     # satisfy k(k+1)/2 <= total requests, so the table ranked in one window

@@ -52,7 +52,8 @@ def write_clean_passages(spark: SparkSession, folder: str, target: str,
     sensors = read_table(spark, folder, "sensors")
     clean = ps.clean_passages(passages, sensors).withColumn("crossing_date", F.to_date("ts"))
     overwrite_partitions(clean, target, ["crossing_date"])
-    unknown = ps.unknown_door_names(passages, sensors).withColumn("_unknown", F.lit(True))
+    unknown = passages.where(F.col("door_name").isNotNull()).select("door_name").distinct().join(
+        ps.catalog_doors(sensors), "door_name", "left_anti").withColumn("_unknown", F.lit(True))
     rejected = (
         passages.join(unknown, "door_name", "left")
         .where(F.col("door_name").isNull() | F.col("_unknown").isNotNull()

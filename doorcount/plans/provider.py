@@ -12,7 +12,7 @@ from doorcount.operators import faults as fl
 from doorcount.operators import profiles as pr
 from doorcount.operators import readings as rd
 from doorcount.plans.footfall import hourly_footfall
-from doorcount.sources.sinks import overwrite_partitions, upsert_latest
+from doorcount.sources.sinks import add_rows, overwrite_partitions, upsert_latest
 from doorcount.sources.tables import read_table
 
 
@@ -36,9 +36,8 @@ def run_load_provider_readings(spark: SparkSession, export: DataFrame, target: s
     leaves the same table.
     """
     if set_aside is not None:
-        overwrite_partitions(
-            rd.set_aside_readings(export).withColumn("load_day", F.to_date("loaded_at")),
-            set_aside, ["load_day"])
+        add_rows(spark, rd.set_aside_readings(export).withColumn("load_day", F.to_date("loaded_at")),
+                 set_aside, "load_day")
     batch = rd.load_provider_readings(export)
     return upsert_latest(spark, batch, target, key=rd.SLOT,
                          order_by=["loaded_at"], partition_by="open_date")
@@ -179,7 +178,7 @@ def refresh_sensor_profiles(spark: SparkSession, folder: str) -> DataFrame:
 def run_refresh_sensor_profiles(spark: SparkSession, folder: str, catalog: str) -> DataFrame:
     """Upsert the refreshed rows into the sensor catalog table at ``catalog`` by door."""
     refreshed = refreshed_sensor_profiles(spark, folder).withColumn(
-        "refreshed_at", F.current_timestamp().cast("timestamp_ntz"))
+        "refreshed_at", F.current_timestamp())
     merged = refreshed.withColumn("catalog_part", F.lit(0))
     result = upsert_latest(spark, merged, catalog, key=["door_name"],
                            order_by=["refreshed_at"], partition_by="catalog_part")

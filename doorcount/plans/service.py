@@ -14,7 +14,7 @@ from doorcount.operators import readings as rd
 from doorcount.operators import requests as rq
 from doorcount.plans.footfall import hourly_footfall
 from doorcount.plans.provider import curated_readings
-from doorcount.sources.sinks import upsert_latest, write_text_lines
+from doorcount.sources.sinks import add_rows, upsert_latest, write_text_lines
 from doorcount.sources.tables import read_table
 
 SERVED_COLUMNS = ["request_id", "status", "response_code", "message", "datas", "n_readings"]
@@ -108,15 +108,14 @@ def run_ingest_visit_payloads(spark: SparkSession, landed: DataFrame, store: str
                               quarantine: str) -> DataFrame:
     """Merge a batch of landed envelope rows into the readings store at ``store``.
 
-    Rejected rows go to ``quarantine`` (one folder per landing day, replaced
-    on rerun).  Accepted elements are upserted by slot, the latest fetch
+    Rejected rows are added to ``quarantine`` (one folder per landing day), each
+    once however often it is fed.  Accepted elements are upserted by slot, the latest fetch
     winning, so reruns, restarts and batch splits all converge to the same
     store.
     """
     rejects = env.quarantine_visit_payloads(landed).withColumn(
         "landed_day", F.to_date("fetched_at"))
-    rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("landed_day").parquet(quarantine)
+    add_rows(spark, rejects, quarantine, "landed_day")
     batch = env.latest_fetch_per_slot(env.read_visit_payloads(landed))
     return upsert_latest(spark, batch, store, key=rd.SLOT,
                          order_by=["fetched_at", "fetch_id"],
@@ -203,4 +202,4 @@ def catalog_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return cat.catalog_coverage(read_table(spark, folder, "sensors"),
                                 read_table(spark, folder, "passages"),
                                 read_table(spark, folder, "readings"),
-                                read_visit_payloads(spark, folder))
+                                env.accepted_days(read_table(spark, folder, "visit_payloads")))

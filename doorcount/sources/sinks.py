@@ -76,12 +76,7 @@ def upsert_latest(spark: SparkSession, updates: DataFrame, path: str, key: list[
     """
     columns = updates.columns
     if table_exists(spark, path):
-        touched = updates.select(partition_by).distinct()
-        current = (
-            spark.read.parquet(path)
-            .join(touched, partition_by, "left_semi")
-            .select(*columns)
-        )
+        current = touched_partitions(spark, updates, path, partition_by).select(*columns)
         merged = reliable_checkpoint(latest_per_key(
             current.unionByName(updates), key, order_by, earliest).select(*columns))
     else:
@@ -91,6 +86,25 @@ def upsert_latest(spark: SparkSession, updates: DataFrame, path: str, key: list[
     return spark.read.parquet(path).select(*columns)
 
 
+def touched_partitions(spark: SparkSession, updates: DataFrame, path: str, partition_by: str) -> DataFrame:
+    """The rows at ``path`` in partitions that ``updates`` has rows for.
+
+    The partition values (dates, so a short list) are collected, so that the
+    scan skips all other partitions.
+    """
+    values = [r[0] for r in updates.select(partition_by).distinct().collect()]
+    wanted = F.col(partition_by).isin([v for v in values if v is not None])
+    return spark.read.parquet(path).where(wanted | F.col(partition_by).isNull() if None in values else wanted)
+
+
+def add_rows(spark: SparkSession, rows: DataFrame, path: str, partition_by: str) -> None:
+    """Add ``rows`` to the table at ``path``; a row that is there already is not added again."""
+    if table_exists(spark, path):
+        held = touched_partitions(spark, rows, path, partition_by).select(*rows.columns)
+        rows = reliable_checkpoint(held.unionByName(rows).distinct())
+    overwrite_partitions(rows.distinct(), path, [partition_by])
+
+
 def write_text_lines(df: DataFrame, column: str, path: str,
                      partition_by: list[str] | None = None) -> None:
     """Write one text line per row (e.g. one JSON envelope per line)."""

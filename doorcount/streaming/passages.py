@@ -8,27 +8,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorcount.functions.calendar import hour_of, is_open_slot
-from doorcount.sources.sinks import upsert_latest
+from doorcount.sources.sinks import batch_folder, table_exists
 from doorcount.sources.tables import read_table
-from doorcount.streaming.common import drain, read_stream, run_folder, utc_instant
+from doorcount.streaming.common import drain, read_stream, run_folder
 
 SLOT = ["door_name", "open_date", "hour"]
 
 
-def dedupe_passages(stream: DataFrame, delay: str = "1 day") -> DataFrame:
-    """Forward each passage once, dropping repeated deliveries.
+def forward_new(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
+    """Keep the passages of a micro-batch that no earlier one has forwarded, and remember them at ``path``.
 
-    A repeat is a whole-row copy, so it carries the same arrival time; the
-    dedup state of a passage is kept until the arrival watermark has moved
-    ``delay`` past it, which bounds the state by the arrival rate instead of
-    the whole history.
+    A repeat is a whole-row copy, so it has the same arrival date: only the
+    dates of the batch are read back.  Nothing expires, so a passage is
+    forwarded however late its file lands.  Each batch has a folder of its own
+    and ignores what is in it, so a replayed batch gives the same rows.
     """
-    return (
-        stream.withColumn("_arrival", utc_instant("received_at"))
-        .withWatermark("_arrival", delay)
-        .dropDuplicatesWithinWatermark(["passage_id"])
-        .drop("_arrival")
-    )
+    spark = batch.sparkSession
+    rows = batch.dropDuplicates(["passage_id"]).withColumn("arrival_date", F.to_date("received_at"))
+    if table_exists(spark, path):
+        dates = [r[0] for r in rows.select("arrival_date").distinct().collect()]
+        known = spark.read.parquet(path).where(F.col("arrival_date").isin(dates) & (F.col("batch_id") != batch_id))
+        rows = rows.join(known.select("arrival_date", "passage_id"), ["arrival_date", "passage_id"], "left_anti")
+    folder = batch_folder(path, batch_id)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("arrival_date").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def counted_passages(stream: DataFrame, sensors: DataFrame, lateness_hours: int = 2) -> DataFrame:
@@ -52,57 +55,29 @@ def counted_passages(stream: DataFrame, sensors: DataFrame, lateness_hours: int
         "on_time", F.col("received_at") <= F.col("slot_close"))
 
 
-def hourly_counts(counted: DataFrame, lateness_hours: int = 2) -> DataFrame:
-    """Running distinct-passage counts per slot from on-time passages.
-
-    The watermark runs on the slot's closing time and lags one hour more
-    than the lateness: while passages arrive in arrival order, no on-time
-    passage can fall behind it, and a slot's state is dropped once it can no
-    longer change.
-    """
-    delay = f"{lateness_hours + 1} hours"
-    return (
-        counted.where("on_time")
-        .withColumn("_close", utc_instant("slot_close"))
-        .withWatermark("_close", delay)
-        .dropDuplicatesWithinWatermark(["passage_id"])
-        .groupBy(*SLOT, "_close")
-        .agg(F.count("*").alias("visits_nb"))
-        .drop("_close")
-    )
-
-
 def start_hourly_footfall(spark: SparkSession, folder: str, sensors: DataFrame, out: str,
                           lateness_hours: int = 2, available_now: bool = True,
                           max_files_per_trigger: int | None = None):
     """Start the two queries of the hourly footfall stream; return them.
 
-    * counts: update mode; each micro-batch upserts the changed slots into
-      the hourly table at ``out/hourly`` (the latest running count wins, so a
-      replayed batch writes the same values);
+    * counts: each micro-batch writes the counts of its new passages under
+      ``out/hourly``; :func:`read_hourly_footfall` adds them up.  Whether a
+      passage counts depends on its own times only, so a door with a wrong
+      clock can't close the slots of others;
     * side output: passages that arrived too late, appended to
       ``out/too_late`` by the exactly-once file sink.
     """
     counted = counted_passages(read_stream(spark, folder, "passages", max_files_per_trigger),
                                sensors, lateness_hours)
-    table = os.path.join(out, "hourly")
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        # Batches that only advance the watermark carry no rows; they must
-        # not pay for a read-merge-rewrite of the table.
-        batch = batch.persist()
-        try:
-            if not batch.isEmpty():
-                rows = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-                upsert_latest(batch.sparkSession, rows, table, key=SLOT,
-                              order_by=["batch_id"], partition_by="open_date")
-        finally:
-            batch.unpersist()
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        new = forward_new(batch.select("passage_id", "received_at", *SLOT), batch_id, os.path.join(out, "counted"))
+        new.groupBy(*SLOT).agg(F.count("*").alias("visits_nb")).write.mode("overwrite").option(
+            "partitionOverwriteMode", "static").parquet(batch_folder(os.path.join(out, "hourly"), batch_id))
 
     trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
     counts = (
-        hourly_counts(counted, lateness_hours).writeStream.outputMode("update")
-        .foreachBatch(upsert)
+        counted.where("on_time").writeStream.foreachBatch(count)
         .option("checkpointLocation", os.path.join(out, "_checkpoints", "hourly"))
         .trigger(**trigger).start()
     )
@@ -118,7 +93,7 @@ def start_hourly_footfall(spark: SparkSession, folder: str, sensors: DataFrame,
 
 def read_hourly_footfall(spark: SparkSession, out: str) -> DataFrame:
     """The hourly table maintained by the footfall stream at ``out``."""
-    return spark.read.parquet(os.path.join(out, "hourly")).select(*SLOT, "visits_nb")
+    return spark.read.parquet(os.path.join(out, "hourly")).groupBy(*SLOT).agg(F.sum("visits_nb").alias("visits_nb"))
 
 
 def stream_hourly_footfall(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,12 +106,14 @@ def stream_hourly_footfall(spark: SparkSession, folder: str) -> DataFrame:
 def start_dedupe_passages(spark: SparkSession, folder: str, out: str,
                           available_now: bool = True,
                           max_files_per_trigger: int | None = None):
-    """Forward deduplicated passages to ``out/passages`` with the exactly-once file sink."""
+    """Forward each passage once to ``out/passages``, dropping repeated deliveries."""
+    def forward(batch: DataFrame, batch_id: int) -> None:
+        forward_new(batch, batch_id, os.path.join(out, "passages"))
+
     trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
     return (
-        dedupe_passages(read_stream(spark, folder, "passages", max_files_per_trigger))
-        .writeStream.outputMode("append").format("parquet")
-        .option("path", os.path.join(out, "passages"))
+        read_stream(spark, folder, "passages", max_files_per_trigger).writeStream
+        .foreachBatch(forward)
         .option("checkpointLocation", os.path.join(out, "_checkpoints", "passages"))
         .trigger(**trigger).start()
     )
