@@ -2,6 +2,7 @@
 
     python -m doorcount list
     python -m doorcount run build_hourly_footfall --input /data/footfall --output /out/hourly
+    python -m doorcount run daily_fetch_all_doors --date 2026-03-02 --input /data/footfall --output /out/envelopes
     python -m doorcount explain serve_visit_requests --input /data/footfall
 
 ``run`` writes the result as Parquet to ``--output`` (or prints a sample
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 import argparse
 import sys
+from datetime import date
 
 from doorcount.plans.jobs import JOBS
 from doorcount.session import build_session, shuffle_partitions_for
@@ -28,19 +30,23 @@ def main(argv: list[str] | None = None) -> int:
         cmd.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
         cmd.add_argument("--input-gb", type=float, default=None,
                          help="input volume, to size the shuffle partitions")
+        cmd.add_argument("--date", type=date.fromisoformat, default=None, help="day to fetch (daily_fetch_all_doors only)")
         if name == "run":
             cmd.add_argument("--output", default=None, help="Parquet folder for the result")
     args = parser.parse_args(argv)
     if args.command == "list":
         print("\n".join(sorted(JOBS)))
         return 0
+    if args.date and args.job != "daily_fetch_all_doors":
+        parser.error(f"{args.job} takes no --date")
     conf = {}
     if args.input_gb:
         partitions = shuffle_partitions_for(int(args.input_gb * 1024 ** 3))
         conf["spark.sql.shuffle.partitions"] = str(partitions)
         conf["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] = str(partitions)
     spark = build_session(f"doorcount-{args.job}", master=args.master, conf=conf)
-    result = JOBS[args.job](spark, args.input)
+    chosen = {"run_date": args.date} if args.date else {}
+    result = JOBS[args.job](spark, args.input, **chosen)
     if args.command == "explain":
         result.explain("formatted")
     elif args.output:
