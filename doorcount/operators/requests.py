@@ -81,14 +81,18 @@ def validate_requests(requests: DataFrame, sensors: DataFrame) -> DataFrame:
 
 def serve_visit_requests(requests: DataFrame, sensors: DataFrame,
                          curated: DataFrame) -> DataFrame:
-    """Answer requests in bulk: outcome plus that day's hour-ordered readings.
+    """Answer requests in bulk: outcome plus that day's hour-ordered readings."""
+    return answer_from_days(requests, sensors, nest_day_visits(curated))
 
-    Validated requests are joined to the curated readings nested per door
-    and day (one row per door-day), so a request costs one equi-join probe
+
+def answer_from_days(requests: DataFrame, sensors: DataFrame, nested: DataFrame) -> DataFrame:
+    """Answer requests from readings already nested per door and day.
+
+    There is one row per door-day, so a request costs one equi-join probe
     however it wrote its date.  An ``ok`` request without readings becomes
     ``no_data`` (404).
     """
-    days = nest_day_visits(curated).select(
+    days = nested.select(
         "door_name", F.col("open_date").alias("parsed_date"),
         F.col("datas").alias("_datas"), F.lit(True).alias("_has_data"))
     rows = validate_requests(requests, sensors).join(

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from doorcount.functions.calendar import is_open_slot
 from doorcount.operators import envelopes as env
 from doorcount.operators import requests as rq
-from doorcount.operators.readings import SLOT, load_provider_readings, outage_runs
+from doorcount.operators.readings import SLOT, load_provider_readings, nest_day_visits, outage_runs
+from doorcount.session import reliable_checkpoint
 from doorcount.sources.sinks import batch_folder, overwrite_partitions, upsert_latest
 from doorcount.sources.tables import read_table
 from doorcount.streaming.common import drain, read_stream, run_folder
@@ -75,13 +76,15 @@ def start_serve_requests(spark: SparkSession, folder: str, sensors: DataFrame,
                          max_files_per_trigger: int | None = None):
     """Answer requests as they arrive against static catalog and curated readings.
 
-    The answers are stream-static joins; batch ``n`` writes its answers to
+    The readings are nested per door and day once, when the query starts, and
+    every batch joins that table; restart the query to serve newer readings.  Batch ``n`` writes its answers to
     ``out/served/batch_id=n`` and its envelopes, one per line, to
     ``out/envelopes/batch_id=n``.  A replayed batch rewrites the same two
     folders, so every request is answered exactly once.
     """
-    served = rq.serve_visit_requests(
-        read_stream(spark, folder, "requests", max_files_per_trigger), sensors, curated)
+    days = reliable_checkpoint(nest_day_visits(curated))
+    served = rq.answer_from_days(
+        read_stream(spark, folder, "requests", max_files_per_trigger), sensors, days)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
