@@ -1,6 +1,7 @@
 """Mixing a corpus to target weights by iterative proportional fitting.
 
-Documents fall into cells by source, language and topic.  The cells' token
+Documents fall into cells by source, language and topic, where topics are
+found from the words of all documents.  The cells' token
 weights are scaled to the target share of each source, then of each language,
 then of each topic, and again until nothing changes.  Documents are then
 sampled with the probability that their cell's weight calls for.  Everything
@@ -22,15 +23,69 @@ SWEEPS = 50
 TOLERANCE = 1e-6
 #: Exponent that flattens observed shares into targets: 1 keeps them, 0 makes all equal.
 FLATTEN = 0.7
-#: Share of all tokens that the sample should hold.
-KEEP_SHARE = 0.5
 LABELS = ("source", "lang", "topic")
 
-
-def text_topic(text: Column) -> Column:
-    """A coarse topic from what the text contains: contacts, links, licences, shouting or prose."""
-    return (F.when(text.contains("@"), "contacts").when(text.contains("://"), "links")
-            .when(text.contains("icense"), "licences").when(text.contains("!!"), "shouting").otherwise("prose"))
+#: Topics of one language at most.
+TOPICS = 12
+#: Frequent words of a language among which the names of its topics are sought.
+CANDIDATES = 100
+#: Words in fewer or more of a language's documents than these shares say little of a topic.
+RARE, COMMON = 0.01, 0.1
+#: Documents that a topic's word counts are mixed with, at the word's overall rate.
+PRIOR = 50
+#: What follows the language in the topic of documents that hold no word of any topic.
+OTHER = " -"
+
+
+def word_topics(docs: DataFrame, key: str = "id", text: str = "text", lang: str = "lang") -> DataFrame:
+    """``key`` and ``topic`` (language and name) of the documents that have one; ``key`` must not be null.
+
+    The most frequent words of a language that are not common in it name its
+    topics, except words that go together with a more frequent one.  How often each other word stands in one document with a topic's
+    name tells how much that word speaks for the topic.  A document belongs
+    to the topic that its words together speak for most.
+    """
+    tongue = F.coalesce(F.col(lang), F.lit(""))
+    texts = docs.select(F.col(key).alias("id"), tongue.alias("tongue"),
+                        F.array_distinct(F.split(F.lower(F.col(text)), r"[^\p{L}]+")).alias("words"))
+    sizes = texts.groupBy("tongue").agg(F.count("*").alias("n_docs"))
+    counted = (texts.select("tongue", F.explode_outer("words").alias("word")).filter("length(word) > 2")
+               .groupBy("tongue", "word").agg(F.count("*").alias("n")).filter("n > 2"))
+    known = reliable_checkpoint(counted.join(F.broadcast(sizes), "tongue")
+                                .filter(F.col("n").between(F.col("n_docs") * RARE, F.col("n_docs") * COMMON)))
+    order = F.row_number().over(Window.partitionBy("tongue").orderBy(F.desc("n"), "word"))
+    first = reliable_checkpoint(known.withColumn("place", order).filter(F.col("place") <= CANDIDATES))
+    listed = first.groupBy("tongue").agg(F.collect_list("word").alias("listed"))
+    pairs = (texts.join(F.broadcast(listed), "tongue").select("tongue", F.array_intersect("words", "listed").alias("held"))
+             .select("tongue", "held", F.explode("held").alias("word")).select("tongue", "word", F.explode("held").alias("other"))
+             .groupBy("tongue", "word", "other").agg(F.count("*").alias("both")))
+    other = first.select("tongue", F.col("word").alias("other"), F.col("n").alias("n_other"), F.col("place").alias("before"))
+    follow = (pairs.join(first, ["tongue", "word"]).join(other, ["tongue", "other"])
+              .filter("before < place AND both * n_docs > 2D * n * n_other").select("tongue", "word"))
+    names = reliable_checkpoint(
+        first.join(follow, ["tongue", "word"], "left_anti").withColumn("place", order).filter(F.col("place") <= TOPICS)
+        .groupBy("tongue").agg(F.sort_array(F.collect_list(F.struct("place", "word", "n"))).alias("names")))
+
+    def words_of(rows: DataFrame, table: DataFrame, *columns: str) -> DataFrame:
+        code = F.xxhash64("tongue", "word")
+        return (rows.select(*columns, "tongue", F.explode_outer("words").alias("word")).select(*columns, code.alias("code"))
+                .join(F.broadcast(table.withColumn("code", code).drop("tongue", "word")), "code"))
+
+    places = range(TOPICS)
+    named = texts.join(F.broadcast(names), "tongue").select("tongue", "words", *[
+        F.coalesce(F.array_contains("words", F.get("names.word", F.lit(i))), F.lit(False)).cast("int").alias(f"t{i}") for i in places])
+    together = (words_of(named, known.select("tongue", "word"), *[f"t{i}" for i in places])
+                .groupBy("code").agg(*[F.sum(f"t{i}").alias(f"t{i}") for i in places]))
+    rate = F.col("n") / F.col("n_docs")
+    speaks = reliable_checkpoint(
+        known.withColumn("code", F.xxhash64("tongue", "word")).join(together, "code").join(F.broadcast(names), "tongue")
+        .select("tongue", "word", *[F.log((F.col(f"t{i}") + PRIOR * rate) / ((F.get("names.n", F.lit(i)) + PRIOR) * rate)).alias(f"t{i}")
+                                    for i in places]))
+    sums = (words_of(texts, speaks, "id", "tongue")
+            .groupBy("id", "tongue").agg(*[F.sum(f"t{i}").alias(f"t{i}") for i in places]))
+    best = F.array_max(F.array(*[F.struct(F.col(f"t{i}").alias("score"), F.get("names.word", F.lit(i)).alias("word")) for i in places]))
+    return sums.join(F.broadcast(names), "tongue").select(
+        F.col("id").alias(key), F.concat_ws(" ", "tongue", best["word"]).alias("topic"))
 
 
 def flattened_targets(cells: DataFrame, labels: tuple[str, ...], power: float = FLATTEN) -> dict[str, DataFrame]:
@@ -41,6 +96,41 @@ def flattened_targets(cells: DataFrame, labels: tuple[str, ...], power: float =
     return {x: cells.groupBy(x).agg(F.pow(F.sum("tokens").cast("double"), F.lit(power)).alias("share")) for x in labels}
 
 
+def topic_targets(cells: DataFrame, langs: DataFrame, power: float = FLATTEN) -> DataFrame:
+    """A table ``(topic, share)`` that flattens topics within each language and agrees with the targets ``langs``.
+
+    Most topics belong to one language, so shares flattened over all languages
+    could not be met together with those of the languages.  Documents without
+    a topic keep their share of the language: there is no topic to favour.
+    """
+    own = Window.partitionBy("lang")
+    other = F.coalesce(F.col("topic").endswith(OTHER), F.lit(False))
+    flat = F.when(other, 0.0).otherwise(F.pow(F.col("tokens").cast("double"), F.lit(power)))
+    named = F.sum(F.when(other, 0).otherwise(F.col("tokens"))).over(own)
+    parts = (cells.groupBy("lang", "topic").agg(F.sum("tokens").alias("tokens")).withColumn("flat", flat)
+             .withColumn("part", F.when(other | (named == 0), F.col("tokens").cast("double"))
+                         .otherwise(F.col("flat") * named / F.sum("flat").over(own))))
+    whole = F.sum("part").over(own)
+    langs = langs.select(F.col("lang").alias("__lang"), "share")
+    return (parts.withColumn("part", F.when(whole > 0, F.col("part") / whole).otherwise(0.0))
+            .join(langs, F.col("lang").eqNullSafe(F.col("__lang")))
+            .groupBy("topic").agg(F.sum(F.col("part") * F.col("share")).alias("share")))
+
+
+def largest_share(cells: DataFrame, targets: dict[str, DataFrame]) -> float:
+    """The largest share of all tokens at which every label value still has the tokens its target calls for."""
+    found = 1.0
+    for name, target in targets.items():
+        total = target.agg(F.sum("share")).first()[0]
+        tokens = cells.agg(F.sum("tokens")).first()[0]
+        if not total or not tokens:
+            continue
+        held = cells.groupBy(F.col(name).alias("__value")).agg((F.sum("tokens") / tokens).alias("held")).filter("held > 0")
+        least = (held.join(target.filter("share > 0"), F.col(name).eqNullSafe(F.col("__value")))
+                 .agg(F.min(F.col("held") * total / F.col("share"))).first()[0])
+        found = min(found, least or 1.0)
+    return found
+
 
 def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
     """Add ``weight`` to ``cells`` (labels and ``tokens``) so that each label's shares match its targets.
@@ -67,7 +157,7 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
     return fitted.drop(*[f"__{x}" for x in targets])
 
 
-def sampling_rates(weighted: DataFrame, keep_share: float = KEEP_SHARE) -> DataFrame:
+def sampling_rates(weighted: DataFrame, keep_share: float) -> DataFrame:
     """Add ``probability`` to weighted cells so that a sample holds ``keep_share`` of all tokens.
 
     Probabilities are in proportion to weight per token.  A cell that would
@@ -87,7 +177,7 @@ def sampling_rates(weighted: DataFrame, keep_share: float = KEEP_SHARE) -> DataF
     return weighted.withColumn("probability", F.least(rate(scale), F.lit(1.0)))
 
 
-def mixed_documents(docs: DataFrame, topic: Column | None = None, keep_share: float = KEEP_SHARE,
+def mixed_documents(docs: DataFrame, topic: Column | None = None, keep_share: float | None = None,
                     targets: dict[str, DataFrame] | None = None, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Choose documents so that token shares of source, language and topic approach their targets.
 
@@ -96,16 +186,26 @@ def mixed_documents(docs: DataFrame, topic: Column | None = None, keep_share: fl
     so repeated rows share it.  Null texts have no tokens; documents without
     tokens change no share and are always chosen.  ``targets`` gives a
     ``(label, share)`` table for some or all labels; the default flattens the
-    observed shares.
+    observed shares.  Without ``keep_share`` the sample is as large as the
+    targets allow.  ``topic`` replaces the topics found by :func:`word_topics`.
     """
     words = F.regexp_count(F.coalesce(F.col(text), F.lit("")), F.lit(r"[^\x20\x09-\x0D]+"))
     draw = F.shiftrightunsigned(F.xxhash64(F.col(key), F.col(text), F.lit("mix")), 11) / F.lit(float(1 << 53))
+    row = F.xxhash64(F.col(key), F.col(text), F.col("lang"))
     labelled = docs.select(F.col(key).alias("__key"), F.col("source"), F.col("lang"),
-                           F.coalesce(text_topic(F.col(text)) if topic is None else topic, F.lit("prose")).alias("topic"),
-                           words.cast("long").alias("n_tokens"), draw.alias("__draw"))
-    labelled = reliable_checkpoint(labelled)
+                           (F.lit(None).cast("string") if topic is None else topic).alias("topic"),
+                           words.cast("long").alias("n_tokens"), draw.alias("__draw"), row.alias("__row"))
+    if topic is None:
+        found = word_topics(docs.select(row.alias("__row"), F.col(text).alias("text"), "lang"), "__row")
+        labelled = labelled.drop("topic").join(found, "__row", "left")
+    labelled = reliable_checkpoint(labelled.withColumn(
+        "topic", F.coalesce("topic", F.concat(F.coalesce("lang", F.lit("")), F.lit(OTHER)))).drop("__row"))
     cells = reliable_checkpoint(labelled.groupBy(*LABELS).agg(F.sum("n_tokens").alias("tokens")))
-    rates = sampling_rates(rake(cells, flattened_targets(cells, LABELS) | (targets or {}))).select(
+    goals = flattened_targets(cells, ("source", "lang")) | (targets or {})
+    goals = {"topic": topic_targets(cells, goals["lang"])} | goals
+    if keep_share is None:
+        keep_share = largest_share(cells, goals)
+    rates = sampling_rates(rake(cells, goals), keep_share).select(
         *[F.col(x).alias(f"__{x}") for x in LABELS], "probability")
     same = reduce(Column.__and__, [F.col(x).eqNullSafe(F.col(f"__{x}")) for x in LABELS])
     rate = F.when(F.col("n_tokens") == 0, 1.0).otherwise(F.col("probability"))

@@ -223,6 +223,18 @@ def test_raking_reaches_its_targets(spark, empty):
     assert mixing.mixed_documents(empty).count() == 0
 
 
+def test_topics_follow_the_words(spark):
+    """Made-up texts on ten subjects of six words each, among words that all subjects share."""
+    draw = random.Random(5)
+    rows = []
+    for i in range(600):
+        own = [f"{'abcdefghij'[i % 10] * 3}{x}" for x in "klmnop"]
+        rows.append((i, " ".join(draw.choices(own, k=8) + draw.choices(["the", "and", "mail@example", "wow!!"], k=20)), "en", "s"))
+    mixed = mixing.mixed_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).toPandas()
+    assert mixed.groupby(mixed.doc_id % 10).topic.nunique().max() == 1 and mixed.topic.nunique() == 10
+    assert (mixed.probability * mixed.n_tokens).sum() > 0.95 * mixed.n_tokens.sum()
+
+
 def test_mixing_keeps_the_asked_share(docs):
     rows = mixing.mixed_documents(docs, keep_share=0.5).toPandas()
     assert abs((rows.probability * rows.n_tokens).sum() / rows.n_tokens.sum() - 0.5) < 0.01 and len(rows) == len(odd_texts())
