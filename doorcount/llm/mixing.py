@@ -21,6 +21,10 @@ from doorcount.session import reliable_checkpoint
 SWEEPS = 50
 #: Fitting ends when no cell's weight moves by more than this factor in a sweep.
 TOLERANCE = 1e-6
+#: A sample gets smaller until no label value misses its target by more than this share of it.
+MISS = 0.01
+#: Below this share of all tokens a sample gets no smaller: the targets contradict each other.
+LEAST_SHARE = 0.05
 #: Exponent that flattens observed shares into targets: 1 keeps them, 0 makes all equal.
 FLATTEN = 0.7
 LABELS = ("source", "lang", "topic")
@@ -132,29 +136,53 @@ def largest_share(cells: DataFrame, targets: dict[str, DataFrame]) -> float:
     return found
 
 
-def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
+def rake(cells: DataFrame, targets: dict[str, DataFrame], keep_share: float = 0.0) -> DataFrame:
     """Add ``weight`` to ``cells`` (labels and ``tokens``) so that each label's shares match its targets.
 
     Weights add up to about 1.  Null is a label like any other.  A label value that
     the targets do not name, or name with no share, gets no weight.
+
+    For a sample of ``keep_share`` of all tokens no cell gets more weight than
+    it has tokens for.  Such cells are taken whole, and the other cells of
+    their labels are scaled to what is then missing.
     """
-    fitted = cells.withColumn("weight", F.col("tokens").cast("double"))
+    total = float(cells.agg(F.sum("tokens")).first()[0] or 1)
+    most = F.col("tokens") / F.lit(keep_share * total) if keep_share else F.lit(float("inf"))
+    fitted = cells.withColumn("weight", F.col("tokens") / F.lit(total)).withColumn("__most", most)
     for name, target in targets.items():
         total = target.agg(F.sum("share")).first()[0] or 1.0
         target = target.select(F.col(name).alias("__value"), (F.col("share") / total).alias(f"__{name}"))
         fitted = fitted.join(target, F.col(name).eqNullSafe(F.col("__value")), "left").drop("__value").fillna(0.0, [f"__{name}"])
     fitted = reliable_checkpoint(fitted)
     for _ in range(SWEEPS):
-        scaled = fitted.withColumn("__before", F.col("weight"))
+        scaled = fitted.withColumn("__before", F.least("weight", "__most"))
         for name in targets:
-            held = F.sum("weight").over(Window.partitionBy(name))
-            scaled = scaled.withColumn("weight", F.when(held > 0, F.col("weight") * F.col(f"__{name}") / held).otherwise(0.0))
+            own, whole, goal = Window.partitionBy(name), F.col("weight") >= F.col("__most"), F.col(f"__{name}")
+            scaled = (scaled.withColumn("__whole", F.sum(F.when(whole, F.col("__most")).otherwise(0.0)).over(own))
+                      .withColumn("__free", F.sum(F.when(whole, 0.0).otherwise(F.col("weight"))).over(own)))
+            held = F.col("__whole") + F.col("__free")
+            factor = (F.when((F.col("__free") > 0) & (goal > F.col("__whole")), (goal - F.col("__whole")) / F.col("__free"))
+                      .when(held > 0, F.least(goal / held, F.lit(1.0))).otherwise(0.0))
+            scaled = scaled.withColumn("weight", F.col("weight") * factor).drop("__whole", "__free")
         fitted = reliable_checkpoint(scaled)
-        moved = fitted.filter("weight > 0").agg(F.max(F.abs(F.col("__before") / F.col("weight") - 1))).first()[0]
+        now = F.least("weight", "__most")
+        moved = fitted.filter(now > 0).agg(F.max(F.abs(F.col("__before") / now - 1))).first()[0]
         fitted = fitted.drop("__before")
         if moved is None or moved < TOLERANCE:
             break
-    return fitted.drop(*[f"__{x}" for x in targets])
+    return fitted.withColumn("weight", F.least("weight", "__most")).drop("__most", *[f"__{x}" for x in targets])
+
+
+def largest_miss(weighted: DataFrame, targets: dict[str, DataFrame]) -> float:
+    """How far the weight of a label value is from its target at most, as a share of the target."""
+    found = 0.0
+    for name, target in targets.items():
+        total = target.agg(F.sum("share")).first()[0]
+        held = weighted.groupBy(F.col(name).alias("__value")).agg(F.sum("weight").alias("held"))
+        miss = held.join(target.filter("share > 0"), F.col(name).eqNullSafe(F.col("__value"))).agg(
+            F.max(F.abs(F.col("held") * F.lit(total) / F.col("share") - 1))).first()[0]
+        found = max(found, miss or 0.0)
+    return found
 
 
 def sampling_rates(weighted: DataFrame, keep_share: float) -> DataFrame:
@@ -203,9 +231,12 @@ def mixed_documents(docs: DataFrame, topic: Column | None = None, keep_share: fl
     cells = reliable_checkpoint(labelled.groupBy(*LABELS).agg(F.sum("n_tokens").alias("tokens")))
     goals = flattened_targets(cells, ("source", "lang")) | (targets or {})
     goals = {"topic": topic_targets(cells, goals["lang"])} | goals
-    if keep_share is None:
-        keep_share = largest_share(cells, goals)
-    rates = sampling_rates(rake(cells, goals), keep_share).select(
+    share = largest_share(cells, goals) if keep_share is None else keep_share
+    weighted = rake(cells, goals, share)
+    while keep_share is None and share > LEAST_SHARE and largest_miss(weighted, goals) > MISS:
+        share *= 0.9
+        weighted = rake(cells, goals, share)
+    rates = sampling_rates(weighted, share).select(
         *[F.col(x).alias(f"__{x}") for x in LABELS], "probability")
     same = reduce(Column.__and__, [F.col(x).eqNullSafe(F.col(f"__{x}")) for x in LABELS])
     rate = F.when(F.col("n_tokens") == 0, 1.0).otherwise(F.col("probability"))

@@ -223,6 +223,19 @@ def test_raking_reaches_its_targets(spark, empty):
     assert mixing.mixed_documents(empty).count() == 0
 
 
+def test_samples_reach_their_targets_with_cells_taken_whole(spark):
+    """Source b holds most of the rare language, so one cell has too few tokens for plain raking."""
+    sizes = {("a", "x"): 700, ("a", "y"): 10, ("b", "x"): 200, ("b", "y"): 90}
+    cells = spark.createDataFrame([(*k, n) for k, n in sizes.items()], "source string, lang string, tokens long")
+    goals = {"source": spark.createDataFrame([("a", 0.5), ("b", 0.5)], "source string, share double"),
+             "lang": spark.createDataFrame([("x", 0.8), ("y", 0.2)], "lang string, share double")}
+    rates = mixing.sampling_rates(mixing.rake(cells, goals, 0.48), 0.48).toPandas()
+    rates["kept"] = rates.tokens * rates.probability / 480
+    assert rates.probability.max() > 0.9999
+    assert np.allclose(rates.groupby("source").kept.sum(), [0.5, 0.5], atol=1e-3)
+    assert np.allclose(rates.groupby("lang").kept.sum(), [0.8, 0.2], atol=1e-3)
+
+
 def test_topics_follow_the_words(spark):
     """Made-up texts on ten subjects of six words each, among words that all subjects share."""
     draw = random.Random(5)
