@@ -140,11 +140,12 @@ def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -
 def first_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without the copies that :func:`exact_duplicates` would drop, repeated rows included.
 
-    Rows without a key all stay.
+    Rows without a key all stay, and so do different texts of one key.
     """
-    groups = exact_duplicates(docs, key, text).filter("group_size > 1").select(key, "kept")
-    copied = with_ids(docs, groups, key)
-    first = copied.join(groups.filter("kept").select(key).distinct(), key, "left_semi").dropDuplicates([key])
+    groups = exact_duplicates(docs, key, text).filter("group_size > 1").select(key, F.col("text_sha256").alias("__sha"), "kept")
+    copied = with_ids(docs, groups, key).withColumn("__sha", F.sha2(single_spaced(F.col(text)), 256))
+    dropped = groups.filter("NOT kept").select(key, "__sha").distinct()
+    first = copied.join(dropped, [key, "__sha"], "left_anti").dropDuplicates([key, "__sha"])
     return without_ids(docs, groups, key).unionByName(first.select(*docs.columns))
 
 

@@ -153,6 +153,12 @@ def test_repeated_rows_and_missing_ids(spark, docs):
     assert ids[101] == 1 and ids[None] == 1 and ids[1] == 1 and 2 not in ids and left.columns == docs.columns
 
 
+def test_different_texts_of_one_id_stay(spark):
+    for rows, kept in [([(3, "a"), (5, "a"), (5, "b")], [(3, "a"), (5, "b")]), ([(3, "a"), (5, "a"), (3, "b")], [(3, "a"), (3, "b")])]:
+        left = exact_dedup.first_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+        assert sorted(tuple(r) for r in left.collect()) == kept
+
+
 def brute_components(texts: dict[int, str | None], size: int, percent: int) -> dict[int, tuple[int, int]]:
     sets = {}
     for i, text in texts.items():
