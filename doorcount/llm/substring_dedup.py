@@ -1,8 +1,8 @@
-"""Removal of long passages that occur more than once, by de Bruijn paths.
+"""Removal of long passages that occur more than once, by minimizers.
 
-Runs of ``K`` words are the k-mers of a sparse de Bruijn graph: among the
-k-mers of each window of words only the one with the smallest hash is a node.
-The windows that share a node form a path through it.  Paths that all
+Among the runs of ``K`` words (k-mers) of each window of words, the one with
+the smallest hash is the window's node.  Neighbouring windows that share a
+node form a path through it; paths of different nodes are never joined.  Paths that all
 occurrences of a node take alike don't branch; they are compared and joined as
 a whole, which takes the place of a dozen windows each.  Only where paths
 branch are single windows compared.  Every path keeps its coordinates
