@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from doorcount.session import reliable_checkpoint
+
 #: Costs of the edits, and of leaving a truncated turn in place.
 RETITLE, DELETE, INSERT, TRUNCATED = 1, 2, 5, 5
 #: What was written last: nothing yet, a system, a user or an assistant turn.
@@ -192,7 +194,8 @@ def repair_conversations(rows: DataFrame, key: str = "conv_id", turn: str = "tur
     A conversation's turns are ordered in one task, which spills to disk.
     """
     turns = faulty_turns(rows, key, turn, role, text)
-    plans = repair_plans(turns)
+    # Both results need the plans, which are small.
+    plans = reliable_checkpoint(repair_plans(turns))
     number = lambda fault: F.count_if(F.col("fault") == fault).alias(fault)
     missing = F.max("turn") - F.min("turn") + 1 - F.count_distinct("turn")
     report = (turns.groupBy("id").agg(F.coalesce(missing, F.lit(0)).cast("long").alias("gaps"), number("blank"), number("duplicate"),
