@@ -8,82 +8,72 @@ A success envelope looks like::
 
 and an error envelope like ``{"responseCode":400,"errorMessage":"..."}``.
 
-Parsing uses ``from_json`` with a declared schema and a corrupt-record
-column, all on the JVM.  A landed row is *accepted* when its text is one
-complete JSON object with ``responseCode`` 200, a non-null door name, a valid
-date text and a ``datas`` array; every other row is a reject.
+Each landed text is parsed once, into a variant, whose values keep their JSON
+types.  A landed row is *accepted* when its text is one complete JSON object
+(names not repeated within an object) with ``responseCode`` 200, a door name and
+a valid date text, both strings, and a ``datas`` array; every other row is a
+reject.
 """
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doorcount import config, schemas
+from doorcount import config
+from doorcount.config import DEFAULT_END, DEFAULT_START
+from doorcount.functions.calendar import is_open_hour, open_day_calendar, open_hours
 from doorcount.functions.dates import parse_open_date
 
 SLOT = ["door_name", "open_date", "hour"]
-# Strict JSON: single quotes and NaN literals are not JSON, so they make a
-# row corrupt instead of being accepted.
-JSON_OPTIONS = {
-    "columnNameOfCorruptRecord": schemas.CORRUPT_COLUMN,
-    "mode": "PERMISSIVE",
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-}
 WRITE_OPTIONS = {"ignoreNullFields": "false"}
 
-# A whole JSON object: first and last non-blank characters are braces.
-OBJECT_PATTERN = r"^\s*\{[\s\S]*\}\s*$"
+
+def _typed(document: Column, path: str, json_type: str, spark_type: str) -> Column:
+    """The value at ``path`` if it has this JSON type, not one that could be cast to it; else NULL."""
+    found = F.schema_of_variant(F.try_variant_get(document, path, "variant"))
+    return F.when(found.startswith(json_type), F.try_variant_get(document, path, spark_type))
 
 
-def _is_json_type(text: Column, field: str, kind: str) -> Column:
-    """Whether ``sensor_visits.field`` is a JSON value of ``kind``, not text that looks like one."""
-    value = F.try_variant_get(F.try_parse_json(text), f"$.sensor_visits.{field}", "variant")
-    return F.coalesce(F.lower(F.schema_of_variant(value)).startswith(kind), F.lit(False))
+def _once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is worked out once a row, however many expressions use it.
+
+    The optimizer copies a plain column's expression to every place that
+    refers to it, but not across a generator.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
 
 
 def accepted_days(raw: DataFrame, col: str = "value") -> DataFrame:
     """Door and date of every accepted envelope, those without readings included."""
-    return parse_envelopes(raw, col).where("accepted").select(
-        F.col("env.sensor_visits.door_name").alias("door_name"), F.col("parsed_date").alias("open_date"))
+    return parse_envelopes(raw, col).where("accepted").select("door_name", F.col("parsed_date").alias("open_date"))
 
 
 def parse_envelopes(raw: DataFrame, col: str = "value") -> DataFrame:
-    """Add ``env`` (parsed top level), ``accepted`` and ``parsed_date`` to landed rows."""
-    env = F.from_json(F.col(col), schemas.ENVELOPE, JSON_OPTIONS)
-    parsed = raw.withColumn("env", env)
-    visits = F.col("env.sensor_visits")
-    complete = (
-        F.col("env").isNotNull()
-        & F.col(f"env.{schemas.CORRUPT_COLUMN}").isNull()
-        & F.col(col).rlike(OBJECT_PATTERN)
-        # Inside brackets, one object is an array of one; trailing text or a second object is not.
-        & (F.size(F.from_json(F.concat(F.lit("["), F.col(col), F.lit("]")), "array<string>", JSON_OPTIONS)) == 1)
-    )
-    parsed = parsed.withColumns({
-        "complete": F.coalesce(complete, F.lit(False)),
-        "parsed_date": parse_open_date(visits.getField("open_date")),
-    })
-    accepted = (
-        F.col("complete")
-        & (F.col("env.responseCode") == 200)
-        & visits.getField("door_name").isNotNull()
-        & _is_json_type(F.col(col), "door_name", "string")
-        & F.col("parsed_date").isNotNull()
-        & _is_json_type(F.col(col), "datas", "array")
-    )
-    return parsed.withColumn("accepted", F.coalesce(accepted, F.lit(False)))
-
+    """Add the fields of the envelope, ``parsed_date`` and ``accepted`` to landed rows.
 
-def _datas_elements(datas_text: Column) -> Column:
-    """Elements of a ``datas`` array as ``struct<hour, visits_nb>``, one parse each.
-
-    Each element is parsed on its own, so one malformed element (say ``-1``)
-    loses only itself, not the whole day.
+    ``response_code`` and ``error_message`` are NULL where the text is no
+    complete JSON object, or the field has another type.
     """
-    items = F.from_json(datas_text, "array<string>")
-    return F.transform(items, lambda item: F.from_json(item, schemas.DATAS_ELEMENT))
+    # Between brackets and before an end mark, a text is the first of exactly two
+    # elements; trailing text, a second object or a missing brace changes that.
+    document = F.try_parse_json(F.concat(F.lit("["), F.col(col), F.lit(',"end"]')))
+    whole = (_typed(F.col("document"), "$[1]", "STRING", "string") == "end") & F.schema_of_variant(
+        F.try_variant_get("document", "$[0]", "variant")).startswith("OBJECT")
+    field = lambda path, json_type, spark_type: _typed(F.col("document"), f"$[0].{path}", json_type, spark_type)
+    fields = F.when(whole, F.struct(
+        field("responseCode", "BIGINT", "int").alias("response_code"),
+        field("errorMessage", "STRING", "string").alias("error_message"),
+        field("sensor_visits.door_name", "STRING", "string").alias("door_name"),
+        field("sensor_visits.open_date", "STRING", "string").alias("open_date_text"),
+        field("sensor_visits.datas", "ARRAY", "array<variant>").alias("datas")))
+    parsed = _once(_once(raw, "document", document), "fields", fields).select(*raw.columns, "fields.*")
+    parsed = _once(parsed, "parsed_date", parse_open_date("open_date_text"))
+    accepted = ((F.col("response_code") == 200) & F.col("door_name").isNotNull() & F.col("parsed_date").isNotNull()
+                & F.col("datas").isNotNull())
+    return parsed.withColumn("accepted", F.coalesce(accepted, F.lit(False)))
 
 
 def read_visit_payloads(raw: DataFrame, col: str = "value") -> DataFrame:
@@ -92,31 +82,26 @@ def read_visit_payloads(raw: DataFrame, col: str = "value") -> DataFrame:
     ``pos`` is the element's position in its envelope, used to let the later
     element win when an envelope lists an hour twice.
     """
-    accepted = parse_envelopes(raw, col).where("accepted")
-    exploded = accepted.select(
-        "fetch_id",
-        "fetched_at",
-        F.col("env.sensor_visits.door_name").alias("door_name"),
-        F.col("parsed_date").alias("open_date"),
-        F.col("env.sensor_visits.open_date").alias("open_date_text"),
-        F.posexplode(_datas_elements(F.col("env.sensor_visits.datas"))).alias("pos", "elem"),
-    )
-    return exploded.where(F.col("elem.hour").isNotNull()).select(
-        "fetch_id", "fetched_at", "door_name", "open_date", "open_date_text",
-        F.col("elem.hour").alias("hour"), F.col("elem.visits_nb").alias("visits_nb"), "pos",
-    )
+    return readings_of(parse_envelopes(raw, col).where("accepted")).where(F.col("hour").isNotNull())
+
+
+def readings_of(accepted: DataFrame, outer: bool = False) -> DataFrame:
+    """The elements of accepted envelopes; with ``outer`` also one row for each envelope without any."""
+    number = F.schema_of_variant(F.try_variant_get("elem", "$.visits_nb", "variant")).rlike("^(BIGINT|DECIMAL|DOUBLE)")
+    each = F.posexplode_outer if outer else F.posexplode
+    return accepted.select(
+        "fetch_id", "fetched_at", "door_name", F.col("parsed_date").alias("open_date"), "open_date_text",
+        each("datas").alias("pos", "elem"),
+    ).withColumns({
+        "hour": _typed(F.col("elem"), "$.hour", "BIGINT", "int"),
+        "visits_nb": F.when(number, F.try_variant_get("elem", "$.visits_nb", "double")),
+    }).select("fetch_id", "fetched_at", "door_name", "open_date", "open_date_text", "hour", "visits_nb", "pos")
 
 
 def quarantine_visit_payloads(raw: DataFrame, col: str = "value") -> DataFrame:
     """Every landed row that is not an acceptable success envelope, with its error fields."""
     rejected = parse_envelopes(raw, col).where(~F.col("accepted"))
-    return rejected.select(
-        "fetch_id",
-        "fetched_at",
-        F.col(col).alias("raw"),
-        F.when(F.col("env").isNotNull(), F.col("env.responseCode")).alias("response_code"),
-        F.col("env.errorMessage").alias("error_message"),
-    )
+    return rejected.select("fetch_id", "fetched_at", F.col(col).alias("raw"), "response_code", "error_message")
 
 
 def latest_fetch_per_slot(flat: DataFrame) -> DataFrame:
@@ -150,6 +135,29 @@ def payload_refetch_changes(flat: DataFrame) -> DataFrame:
     )
 
 
+def plan_payload_refetches(raw: DataFrame, sensors: DataFrame, start: date = DEFAULT_START, end: date = DEFAULT_END,
+                           col: str = "value") -> DataFrame:
+    """Door-days to fetch again, because an opening hour has no value in the latest accepted fetches.
+
+    Covers every open day of each catalog door that an accepted envelope names.
+    The envelopes are read once: their readings are reduced to the latest of
+    each hour, then to one row for each door and day.
+    """
+    version = F.struct("fetched_at", "fetch_id", "pos", "visits_nb")
+    hours = readings_of(parse_envelopes(raw, col).where("accepted"), outer=True).groupBy(*SLOT).agg(
+        F.max(version).getField("visits_nb").alias("visits_nb"), F.max("fetched_at").alias("fetched_at"),
+        F.collect_set("fetch_id").alias("fetches"))
+    # A door and day have few fetches.
+    days = hours.groupBy("door_name", "open_date").agg(
+        F.count_if(is_open_hour("hour")).alias("n_slots"), F.count_if(is_open_hour("hour") & F.col("visits_nb").isNull()).alias("n_null"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("fetches")))).alias("n_fetches"), F.max("fetched_at").alias("last_fetched_at"))
+    doors = sensors.select("door_name").join(days.select("door_name").distinct(), "door_name", "left_semi")
+    number = lambda column, kind: F.coalesce(column, F.lit(0)).cast(kind)
+    return doors.withColumn("open_date", F.explode(open_day_calendar(start, end))).join(days, ["door_name", "open_date"], "left").select(
+        "door_name", "open_date", (F.size(open_hours()) - number("n_slots", "int")).alias("n_absent"), number("n_null", "int").alias("n_null"),
+        number("n_fetches", "long").alias("n_fetches"), "last_fetched_at").where("n_absent + n_null > 0")
+
+
 def success_envelope(door: Column, date_text: Column, message: Column, datas: Column) -> Column:
     """JSON text of a success envelope; NULL readings are written as ``null``."""
     return F.to_json(F.struct(

@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from doorcount.plans import analytics, footfall, provider, service
+from doorcount.plans import analytics, fetches, footfall, provider, service, stores
 from doorcount.streaming import passages as stream_passages
 from doorcount.streaming import service as stream_service
 
@@ -72,6 +72,13 @@ JOBS: dict[str, Job] = {
     "publish_day_envelopes": service.publish_day_envelopes,
     "daily_fetch_all_doors": service.daily_fetch_all_doors,
     "catalog_coverage": service.catalog_coverage,
+    "plan_payload_refetches": service.plan_payload_refetches,
+    "ingest_daily_fetches": fetches.ingest_daily_fetches,
+    # whole stores
+    "after_hours_incidents": stores.after_hours_incidents,
+    "store_visit_anomalies": stores.store_visit_anomalies,
+    "store_conversion_baseline": stores.store_conversion_baseline,
+    "provider_store_visits": stores.provider_store_visits,
     # approximate summaries and models
     "approx_distinct_passages": analytics.approx_distinct_passages,
     "approx_hourly_visit_quantiles": analytics.approx_hourly_visit_quantiles,
@@ -95,3 +102,17 @@ JOBS: dict[str, Job] = {
     "stream_request_status_windows": stream_service.stream_request_status_windows,
     "stream_outage_alerts": stream_service.stream_outage_alerts,
 }
+
+#: Jobs that keep a table or landing folder up to date: ``(spark, folder, target)``.
+WRITERS: dict[str, Callable[..., DataFrame]] = {
+    "build_hourly_footfall": footfall.write_hourly_footfall,
+    "daily_store_footfall": footfall.write_daily_store_footfall,
+    "curate_door_readings": provider.write_curated_door_readings,
+    "refresh_sensor_profiles": provider.run_refresh_sensor_profiles,
+    "audit_sensor_faults": provider.write_sensor_fault_audit,
+    "serve_visit_requests": service.run_serve_visit_requests,
+    "publish_day_envelopes": service.write_day_envelopes,
+    "daily_fetch_all_doors": service.run_daily_fetch_all_doors,
+    "ingest_daily_fetches": fetches.run_ingest_daily_fetches,
+    "provider_store_visits": stores.write_provider_store_visits,
+}

@@ -127,6 +127,11 @@ def payload_refetch_changes(spark: SparkSession, folder: str) -> DataFrame:
     return env.payload_refetch_changes(payload_rows(spark, folder))
 
 
+def plan_payload_refetches(spark: SparkSession, folder: str) -> DataFrame:
+    """Door-days whose landed envelopes leave an opening hour without a value."""
+    return env.plan_payload_refetches(read_table(spark, folder, "visit_payloads"), read_table(spark, folder, "sensors"))
+
+
 def merge_provider_feeds(spark: SparkSession, folder: str) -> DataFrame:
     """Both provider feeds unified per slot, the later delivery winning."""
     return rd.merge_provider_feeds(curated_readings(spark, folder),

@@ -1,4 +1,4 @@
-"""Declared schemas of the input tables and of the visits envelopes.
+"""Declared schemas of the input tables.
 
 Tables are always read with these schemas, never inferred, so a file with a
 drifted type fails fast instead of silently changing results.
@@ -59,6 +59,12 @@ VISIT_PAYLOADS = T.StructType([
     T.StructField("value", T.StringType()),
 ])
 
+STORE_RECEIPTS = T.StructType([
+    T.StructField("store_id", T.LongType()),
+    T.StructField("sale_date", T.DateType()),
+    T.StructField("n_receipts", T.LongType()),
+])
+
 TABLES = {
     "sensors": SENSORS,
     "dayparts": DAYPARTS,
@@ -67,6 +73,7 @@ TABLES = {
     "faults": FAULTS,
     "requests": REQUESTS,
     "visit_payloads": VISIT_PAYLOADS,
+    "store_receipts": STORE_RECEIPTS,
 }
 
 # One hourly reading inside an envelope's ``datas`` array.
@@ -75,21 +82,3 @@ DATAS_ELEMENT = T.StructType([
     T.StructField("visits_nb", T.DoubleType()),
 ])
 DATAS = T.ArrayType(DATAS_ELEMENT)
-
-CORRUPT_COLUMN = "_corrupt_record"
-
-# Top level of an envelope.  ``responseCode`` is typed so that only a JSON
-# integer yields a code; the nested texts stay strings so that any JSON value
-# parses, and ``datas`` keeps its raw JSON text to be checked for an array and
-# parsed element by element.
-ENVELOPE = T.StructType([
-    T.StructField("responseCode", T.IntegerType()),
-    T.StructField("responseMessage", T.StringType()),
-    T.StructField("errorMessage", T.StringType()),
-    T.StructField("sensor_visits", T.StructType([
-        T.StructField("door_name", T.StringType()),
-        T.StructField("open_date", T.StringType()),
-        T.StructField("datas", T.StringType()),
-    ])),
-    T.StructField(CORRUPT_COLUMN, T.StringType()),
-])

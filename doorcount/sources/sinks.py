@@ -3,17 +3,27 @@
 Tables are plain Parquet folders partitioned by a date column.  Every writer
 is idempotent: running it again with the same input leaves the same files,
 which is what makes reruns and restarts safe.
+
+Spark replaces a partition by removing the old files before the new ones are
+in place.  For a result that is worked out from its inputs a rerun mends what
+a crash leaves.  A store that grows by upserts holds rows that exist nowhere
+else, so its partitions are replaced in two steps: the new version is written
+beside the table, under ``_staged``, which readers skip, and takes effect with
+one small marker file.  Whoever opens the store next finishes a replacement
+that was cut short after the marker; before it, the old table is whole.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from doorcount.session import reliable_checkpoint
+COMPLETE, APPLIED = "_complete", "_applied"
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -46,6 +56,47 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
     )
 
 
+def _located(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as it wants it."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()), place
+
+
+def replace_partitions(spark: SparkSession, rows: DataFrame, path: str, partition_by: str) -> None:
+    """Replace the partitions of the store at ``path`` that ``rows`` has rows for, losing none in a crash.
+
+    ``rows`` may read the store itself.  One writer at a time is assumed.
+    """
+    staged = f"{path.rstrip('/')}/_staged/{partition_by}-{uuid.uuid4().hex}"
+    rows.write.parquet(staged)
+    files, place = _located(spark, staged)
+    files.create(_located(spark, f"{staged}/{COMPLETE}")[1], False).close()
+    overwrite_partitions(spark.read.schema(rows.schema).parquet(staged), path, [partition_by])
+    files.delete(place, True)
+
+
+def finish_replacement(spark: SparkSession, path: str) -> None:
+    """Carry out a replacement whose writer stopped after the new version was complete."""
+    files, place = _located(spark, f"{path.rstrip('/')}/_staged")
+    if not files.exists(place):
+        return
+    for entry in files.listStatus(place):
+        staged = entry.getPath().toString()
+        done = _located(spark, f"{staged}/{APPLIED}")[1]
+        if files.exists(_located(spark, f"{staged}/{COMPLETE}")[1]) and not files.exists(done):
+            partition_by = entry.getPath().getName().rpartition("-")[0]
+            overwrite_partitions(spark.read.parquet(staged), path, [partition_by])
+            files.create(done, False).close()
+
+
+def read_store(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of the store at ``path``; none if nothing has been stored yet."""
+    finish_replacement(spark, path)
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(path).select(*schema.names)
+
+
 def latest_per_key(df: DataFrame, key: list[str], order_by: list[str],
                    earliest: bool = False) -> DataFrame:
     """Keep, per ``key``, the row with the greatest ``order_by`` values (the smallest
@@ -68,22 +119,21 @@ def upsert_latest(spark: SparkSession, updates: DataFrame, path: str, key: list[
 
     The latest version has the greatest ``order_by`` values (the smallest
     with ``earliest``).  Only partitions touched by ``updates`` are read back,
-    merged and rewritten.  When existing rows are merged, the result is
-    checkpointed to the shared checkpoint folder before the overwrite, so the
-    write never reads the files it replaces.  Because the winner of a key depends only on the set
-    of its versions, replaying the same updates, or feeding them in batches,
-    yields the same table.
+    merged and replaced, so that a crash loses no row.  Because the winner of a
+    key depends only on the set of its versions, replaying the same updates, or
+    feeding them in batches, yields the same table.  Without updates the table
+    stays as it is.
     """
     columns = updates.columns
+    finish_replacement(spark, path)
     if table_exists(spark, path):
         current = touched_partitions(spark, updates, path, partition_by).select(*columns)
-        merged = reliable_checkpoint(latest_per_key(
-            current.unionByName(updates), key, order_by, earliest).select(*columns))
+        merged = latest_per_key(current.unionByName(updates), key, order_by, earliest).select(*columns)
+        replace_partitions(spark, merged, path, partition_by)
     else:
-        # A new table reads nothing it will replace, so no checkpoint is needed.
-        merged = latest_per_key(updates, key, order_by, earliest).select(*columns)
-    overwrite_partitions(merged, path, [partition_by])
-    return spark.read.parquet(path).select(*columns)
+        # A new table has no rows to lose.
+        overwrite_partitions(latest_per_key(updates, key, order_by, earliest).select(*columns), path, [partition_by])
+    return read_store(spark, path, updates.schema)
 
 
 def touched_partitions(spark: SparkSession, updates: DataFrame, path: str, partition_by: str) -> DataFrame:
@@ -98,11 +148,23 @@ def touched_partitions(spark: SparkSession, updates: DataFrame, path: str, parti
 
 
 def add_rows(spark: SparkSession, rows: DataFrame, path: str, partition_by: str) -> None:
-    """Add ``rows`` to the table at ``path``; a row that is there already is not added again."""
-    if table_exists(spark, path):
-        held = touched_partitions(spark, rows, path, partition_by).select(*rows.columns)
-        rows = reliable_checkpoint(held.unionByName(rows).distinct())
-    overwrite_partitions(rows.distinct(), path, [partition_by])
+    """Add ``rows`` to the table at ``path``, so that feeding the same rows again adds nothing.
+
+    Of equal rows the table keeps as many copies as the fullest feed had.
+    """
+    columns = rows.columns
+    counted = lambda part: part.groupBy(*columns).agg(F.count("*").cast("int").alias("__copies"))
+    finish_replacement(spark, path)
+    held = table_exists(spark, path)
+    total = counted(rows)
+    if held:
+        before = counted(touched_partitions(spark, rows, path, partition_by).select(*columns))
+        total = total.unionByName(before).groupBy(*columns).agg(F.max("__copies").alias("__copies"))
+    result = total.withColumn("__copies", F.explode(F.sequence(F.lit(1), F.col("__copies")))).select(*columns)
+    if held:
+        replace_partitions(spark, result, path, partition_by)
+    else:
+        overwrite_partitions(result, path, [partition_by])
 
 
 def write_text_lines(df: DataFrame, column: str, path: str,

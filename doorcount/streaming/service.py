@@ -12,13 +12,14 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from doorcount.functions.calendar import is_open_slot
 from doorcount.operators import envelopes as env
 from doorcount.operators import requests as rq
 from doorcount.operators.readings import SLOT, load_provider_readings, nest_day_visits, outage_runs
 from doorcount.session import reliable_checkpoint
-from doorcount.sources.sinks import batch_folder, overwrite_partitions, upsert_latest
+from doorcount.sources.sinks import batch_folder, overwrite_partitions, read_store, touched_partitions, upsert_latest
 from doorcount.sources.tables import read_table
 from doorcount.streaming.common import drain, read_stream, run_folder
 
@@ -62,8 +63,13 @@ def start_ingest_visit_payloads(spark: SparkSession, folder: str, out: str,
 def stream_ingest_visit_payloads(spark: SparkSession, folder: str) -> DataFrame:
     out = run_folder(spark, "ingest-payloads")
     drain(start_ingest_visit_payloads(spark, folder, out))
-    return spark.read.parquet(os.path.join(out, "readings")).select(
-        *SLOT, "visits_nb", "fetch_id", "fetched_at")
+    return read_ingested_readings(spark, out)
+
+
+def read_ingested_readings(spark: SparkSession, out: str) -> DataFrame:
+    """The readings that the ingest stream keeps at ``out``, one row per slot."""
+    schema = "door_name string, open_date date, hour int, visits_nb double, fetch_id long, fetched_at timestamp_ntz"
+    return read_store(spark, os.path.join(out, "readings"), StructType.fromDDL(schema))
 
 
 # ------------------------------------------------------------ visits service
@@ -173,11 +179,14 @@ def start_outage_alerts(spark: SparkSession, folder: str, out: str, min_hours: i
             F.min_by("visits_nb", "loaded_at").alias("visits_nb"),
             F.min("loaded_at").alias("loaded_at"),
         ).persist()
-        store = upsert_latest(session, earliest, first, key=SLOT,
-                              order_by=["loaded_at"], partition_by="open_date",
-                              earliest=True)
+        if earliest.isEmpty():
+            earliest.unpersist()
+            return
+        upsert_latest(session, earliest, first, key=SLOT,
+                      order_by=["loaded_at"], partition_by="open_date",
+                      earliest=True)
         touched = earliest.select("open_date").distinct()
-        day_rows = store.join(touched, "open_date", "left_semi").withColumn(
+        day_rows = touched_partitions(session, earliest, first, "open_date").withColumn(
             "state", F.when(F.col("visits_nb").isNull(), F.lit("blank")).otherwise(F.lit("ok")))
         runs = outage_runs(day_rows, blank_states=("blank",)).where(
             F.col("n_hours") >= min_hours)
@@ -210,9 +219,9 @@ def _empty_alert_days(touched: DataFrame, result: DataFrame) -> DataFrame:
 
 
 def read_outage_alerts(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(out, "alerts")).where(
-        F.col("door_name").isNotNull()).select(
-        "door_name", "open_date", "start_hour", "end_hour", "alert_at")
+    """The alerts raised so far at ``out``."""
+    schema = "door_name string, open_date date, start_hour int, end_hour int, alert_at timestamp_ntz"
+    return read_store(spark, os.path.join(out, "alerts"), StructType.fromDDL(schema)).where(F.col("door_name").isNotNull())
 
 
 def stream_outage_alerts(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ["sensors", "dayparts", "passages", "readings", "faults", "requests",
-          "visit_payloads"]
+          "visit_payloads", "store_receipts"]
 
 
 def data_dir(scale: str) -> str:

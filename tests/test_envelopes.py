@@ -132,3 +132,25 @@ def test_sentinel_array_is_accepted_without_readings(spark):
     assert env.quarantine_visit_payloads(raw).count() == 0
     rows = env.read_visit_payloads(raw).collect()
     assert [(r.hour, r.visits_nb) for r in rows] == [(8, 3.0)]
+
+
+def test_json_types_are_not_cast(spark):
+    # Made-up envelopes whose fields have the right content in the wrong JSON type, or are followed by more text.
+    day = '"sensor_visits":{"door_name":"n","open_date":%s,"datas":%s}}'
+    good = '{"responseCode":200,' + day % ('"2026-01-05"', '[{"hour":8,"visits_nb":1}]')
+    lines = {
+        1: (good, None, None),
+        2: ('{"responseCode":200,' + day % ("20260105", "[]"), 200, None),
+        3: ('{"responseCode":200,' + day % ('"2026-01-05"', '"[]"'), 200, None),
+        4: ('{"responseCode":400,"errorMessage":"no"} tail', None, None),
+        5: ('{"responseCode":400,"errorMessage":12}', 400, None),
+        6: ('{"responseCode":400.5,"errorMessage":"no"}', None, "no"),
+        7: (good + "," + good, None, None),
+        8: (good + "] " + good, None, None),
+        9: ("[" + good + "]", None, None),
+        10: (None, None, None),
+    }
+    raw = spark.createDataFrame([(i, None, v[0]) for i, v in lines.items()], "fetch_id long, fetched_at timestamp_ntz, value string")
+    assert [tuple(r)[2:] for r in env.read_visit_payloads(raw).drop("pos", "open_date_text", "open_date").collect()] == [("n", 8, 1.0)]
+    assert {r.fetch_id: (r.raw, r.response_code, r.error_message) for r in env.quarantine_visit_payloads(raw).collect()} == {
+        i: v for i, v in lines.items() if i > 1}
