@@ -1,12 +1,12 @@
-"""Removal of long passages that occur more than once, by minimizers.
-
-Among the runs of ``K`` words (k-mers) of each window of words, the one with
-the smallest hash is the window's node.  Neighbouring windows that share a
-node form a path through it; paths of different nodes are never joined.  Paths that all
-occurrences of a node take alike don't branch; they are compared and joined as
-a whole, which takes the place of a dozen windows each.  Only where paths
-branch are single windows compared.  Every path keeps its coordinates
-(document and first word), and these tell which words to remove.
+"""Removal of long passages that occur more than once, by compaction of a de Bruijn graph.
+
+The edges of the graph are the windows of words; each document is a walk over
+them.  Neighbouring windows that share their smallest k-mer (``K`` words) are
+joined to a path without asking other documents.  Paths that occur twice and
+never branch, because one always follows the other, are then joined through
+Spark, so that a passage of any length, or a copied document, is one stretch
+with the coordinates of its occurrences.  Only where paths with the same k-mer
+differ are single windows compared.
 """
 
 from __future__ import annotations
@@ -15,10 +15,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from doorcount.llm.shared import read, with_ids, without_ids
+from doorcount.llm.shared import read, scratch_folder, with_ids, without_ids
 from doorcount.llm.text import Words, chunks, words
 from doorcount.session import reliable_checkpoint
 
@@ -64,50 +64,91 @@ def _repeated_nodes(docs: DataFrame, window: int) -> np.ndarray:
     return table
 
 
-def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
-    """``(id, start, n)``: ``n`` windows from word ``start`` on whose words also begin elsewhere."""
-    nodes = docs.sparkSession.sparkContext.broadcast(_repeated_nodes(docs, window))
+def _traced(docs: DataFrame, window: int, nodes, whole: bool) -> DataFrame:
+    """The paths whose k-mer occurs twice: ``path`` (a hash of its words), ``id`` and ``start``.
+
+    ``whole`` adds what the graph needs: the k-mer (``node``), the path that
+    follows in the document, a ``place`` that orders paths as documents have
+    them, and 32 bits of each window's hash.
+    """
 
     def trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "text"):
             found = words(batch.column("text"))
             node, start, ranges, hashes = _paths(found, window)
+            path = found.spans(start, start + np.diff(ranges) + window - 1).view(np.int64)
+            owner = np.searchsorted(found.first, start, side="right") - 1
             place = node & ((1 << FILTER_BITS) - 1)
             kept = np.flatnonzero(nodes.value[place >> 6] >> (place & 63) & 1)
-            owner = np.searchsorted(found.first, start[kept], side="right") - 1
-            raw = hashes.tobytes()
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(pa.array(owner)), pa.array(start[kept] - found.first[owner]), pa.array(node[kept]),
-                 pa.array([raw[8 * a:8 * b] for a, b in zip(ranges[kept].tolist(), ranges[kept + 1].tolist())], pa.binary())],
-                ["id", "start", "node", "windows"])
+            inside = start - found.first[owner]
+            columns = [pa.array(path[kept]), batch.column("id").take(pa.array(owner[kept])), pa.array(inside[kept])]
+            if whole:
+                same = np.append(owner[1:] == owner[:-1], False) if len(owner) else owner.astype(bool)
+                following = np.where(same, np.append(path[1:], 0), 0) if len(path) else path
+                document = batch.column("document").to_numpy()[owner]
+                raw = (hashes >> np.uint64(32)).astype("<u4").tobytes()
+                columns += [pa.array(node[kept]), pa.array(following[kept]),
+                            pa.array((document << PLACE_BITS | inside & ((1 << PLACE_BITS) - 1))[kept]),
+                            pa.array([raw[4 * a:4 * b] for a, b in zip(ranges[kept].tolist(), ranges[kept + 1].tolist())], pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names)
+
+    names = ["path", "id", "start"] + ["node", "following", "place", "windows"] * whole
+    kind = docs.schema["id"].dataType.simpleString()
+    return docs.withColumn("document", F.xxhash64("id")).mapInArrow(trace, f"path long, id {kind}, start long" + ", node long, following long, place long, windows binary" * whole)
+
 
+def _compacted(paths: DataFrame) -> DataFrame:
+    """Repeated paths that never branch, joined: the first ``path`` and the number ``n`` of windows of all together.
+
+    If one path always follows another and both occur equally often, each
+    occurrence of the one lies behind one of the other.  The first occurrences
+    of both then lie next to each other too, so stretches are runs in the
+    order of first occurrences, and no path needs to be walked.
+    """
+    repeated = paths.filter("times > 1").select("path", "following", "times", "place", F.expr("octet_length(windows) div 4").alias("n"))
+    behind = repeated.select(F.col("path").alias("following"), F.col("times").alias("times"), F.lit(True).alias("joined"))
+    # The words of one document.
+    order = Window.partitionBy(F.shiftright("place", PLACE_BITS)).orderBy("place")
+    linked = repeated.join(behind, ["following", "times"], "left")
+    leads_on = F.lag(F.when(F.col("joined"), F.col("following"))).over(order)
+    runs = linked.withColumn("new", F.when(leads_on == F.col("path"), 0).otherwise(1)).withColumn("run", F.sum("new").over(order))
+    return runs.groupBy(F.shiftright("place", PLACE_BITS).alias("document"), "run").agg(
+        F.max(F.when(F.col("new") == 1, F.col("path"))).alias("path"), F.sum("n").alias("n")).select("path", "n")
+
+
+def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
+    """``(id, start, n)``: ``n`` windows from word ``start`` on whose words also begin elsewhere."""
+    spark = docs.sparkSession
+    nodes = spark.sparkContext.broadcast(_repeated_nodes(docs, window))
     kind = docs.schema["id"].dataType.simpleString()
-    traced = docs.mapInArrow(trace, f"id {kind}, start long, node long, windows binary")
-    size = F.expr("octet_length(windows) div 8")
-    paths = reliable_checkpoint(traced.withColumn("path", F.xxhash64("windows")))
-    # Equal paths meet here as one row each; a single path keeps its coordinates.
-    merged = reliable_checkpoint(paths.groupBy("node", "path", "windows").agg(
-        F.count("*").alias("times"), F.min("id").alias("id"), F.min("start").alias("start")))
-    whole = paths.select("id", "start", "node", "path", size.alias("n")).join(
-        merged.filter("times > 1").select("node", "path"), ["node", "path"], "left_semi").select("id", "start", "n")
-    branching = merged.groupBy("node").agg(F.count("*").alias("ways")).filter("ways > 1").select("node")
+    # Equal paths meet here as one row; a single path keeps its coordinates.
+    table = scratch_folder(spark, "repeated-paths")
+    only = F.when(F.min("following") == F.max("following"), F.min("following"))
+    _traced(docs, window, nodes, whole=True).groupBy("node", "path", "windows").agg(
+        F.count("*").alias("times"), F.min("id").alias("id"), F.min("start").alias("start"), F.min("place").alias("place"),
+        only.alias("following")).write.parquet(table)
+    paths = spark.read.parquet(table)
+    stretches = _traced(docs, window, nodes, whole=False).join(_compacted(paths), "path").select("id", "start", "n")
+    branching = paths.groupBy("node").agg(F.count("*").alias("ways")).filter("ways > 1").select("node")
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [np.frombuffer(x.as_buffer(), dtype=np.int64) for x in batch.column("windows")]
+            parts = [np.frombuffer(x.as_buffer(), dtype="<u4") for x in batch.column("windows")]
             if parts:
                 sizes = np.array([len(x) for x in parts])
                 row = np.repeat(np.arange(len(parts)), sizes)
                 inside = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+                # Only windows with the same k-mer can be equal, so its bits count as well.
+                whole = batch.column("node").to_numpy()[row] << PLACE_BITS ^ np.concatenate(parts).astype(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(parts)), batch.column("times").take(pa.array(row)), batch.column("id").take(pa.array(row)),
+                    [pa.array(whole), batch.column("times").take(pa.array(row)), batch.column("id").take(pa.array(row)),
                      pa.array(batch.column("start").to_numpy()[row] + inside)], ["window", "times", "id", "start"])
 
-    single = reliable_checkpoint(merged.join(branching, "node", "left_semi").select("windows", "times", "id", "start")
-                                 .mapInArrow(split, f"window long, times long, id {kind}, start long"))
+    single = paths.select("node", "windows", "times", "id", "start").join(branching, "node", "left_semi").mapInArrow(
+        split, f"window long, times long, id {kind}, start long")
     twice = single.groupBy("window").agg(F.sum("times").alias("n")).filter("n > 1").select("window")
     parts = single.filter("times = 1").join(twice, "window", "left_semi").select("id", "start", F.lit(1).cast("long").alias("n"))
-    return whole.unionByName(parts)
+    return stretches.unionByName(parts)
 
 
 def _kept_words(text: str | None, starts: list[int], sizes: list[int], window: int) -> tuple[int, int, str]:

@@ -104,6 +104,10 @@ class Words:
         at = np.flatnonzero(left >= k)
         return at, _run_hashes(self.hashes.copy(), at, at + k, _WORD_POWERS)
 
+    def spans(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hashes of the runs of words from ``starts`` up to ``ends``, of any length."""
+        return _run_hashes(self.hashes.copy(), starts, ends, _WORD_POWERS)
+
     def strings(self, which: np.ndarray) -> pa.Array:
         """The chosen words as Arrow binary values."""
         lengths = self.ends[which] - self.starts[which]
@@ -146,7 +150,8 @@ def words(texts: pa.Array, lower: bool = False, split_stops: bool = False) -> Wo
         begins[alone] = True
         stops[alone - 1] = True
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-    values = np.frombuffer(raw.translate(_LOWER) if lower else raw, dtype=np.uint8).astype(np.uint64)
+    # A byte of value 0 must count too, or a word would equal itself with NULs behind it.
+    values = np.frombuffer(raw.translate(_LOWER) if lower else raw, dtype=np.uint8).astype(np.uint64) + np.uint64(1)
     hashes = _run_hashes(values, starts, ends, _BYTE_POWERS)
     return Words(data, starts, ends, hashes, np.searchsorted(starts, offsets))
 

@@ -297,3 +297,25 @@ def test_scores_of_documents(docs, empty):
         assert (row["n_tokens"], row["n_known"], row["train_tokens"]) == (len(texts[i]), sum(w in seen for w in texts[i]), n)
         assert np.isclose(row["base_score"], base) and np.isfinite(row["score"]) and row["score"] < 0
     assert lm_scores.score_documents(empty, F.col("doc_id") % 2 == 1, pieces).count() == 0
+
+
+def test_words_that_end_in_nul_are_words_of_their_own(spark):
+    texts = ["a", "a\0", "a\0\0", "\0", "b"]
+    assert len(set(words(pa.array(texts)).hashes.tolist())) == 5
+    rows = spark.createDataFrame([(i, " ".join(x + end for x in "abcdefgh" * 5)) for i, end in enumerate(["", "\0"])], "doc_id long, text string")
+    assert {r.n_removed for r in substring_dedup.without_repeats(rows).collect()} == {0}
+
+
+def test_repeats_that_branch_and_run_on_are_removed_exactly(spark):
+    """Passages that share stretches in many combinations, against all windows counted one by one."""
+    draw = random.Random(3)
+    blocks = [sentence(1000 + i, draw.choice([5, 20, 34, 35, 36, 50, 200])) for i in range(12)]
+    texts = {i: " ".join(draw.choices(blocks, k=draw.randint(1, 6))) for i in range(150)}
+    texts |= {200 + i: texts[3] for i in range(5)} | {300: "x y " * 100, 301: "x y " * 40, 302: " ".join(blocks)}
+    own = {i: t.split() for i, t in texts.items()}
+    seen = Counter(tuple(w[a:a + 35]) for w in own.values() for a in range(len(w) - 34))
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5)
+    found = {r.doc_id: r.kept_text for r in substring_dedup.without_repeats(df).collect()}
+    for i, w in own.items():
+        gone = {b for a in range(len(w) - 34) if seen[tuple(w[a:a + 35])] > 1 for b in range(a, a + 35)}
+        assert found[i] == " ".join(x for b, x in enumerate(w) if b not in gone), i
