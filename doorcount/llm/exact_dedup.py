@@ -142,7 +142,9 @@ def first_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
 
     Rows without a key all stay, and so do different texts of one key.
     """
-    groups = exact_duplicates(docs, key, text).filter("group_size > 1").select(key, F.col("text_sha256").alias("__sha"), "kept")
+    # Used several times below.
+    groups = reliable_checkpoint(exact_duplicates(docs, key, text).filter("group_size > 1")
+                                 .select(key, F.col("text_sha256").alias("__sha"), "kept"))
     copied = with_ids(docs, groups, key).withColumn("__sha", F.sha2(single_spaced(F.col(text)), 256))
     dropped = groups.filter("NOT kept").select(key, "__sha").distinct()
     first = copied.join(dropped, [key, "__sha"], "left_anti").dropDuplicates([key, "__sha"])

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from doorcount.llm.shared import read, without_ids
+from doorcount.llm.shared import read, scratch_folder, without_ids
 from doorcount.session import reliable_checkpoint
 
 SWEEPS = 50
@@ -53,39 +53,42 @@ def word_topics(docs: DataFrame, key: str = "id", text: str = "text", lang: str
     texts = docs.select(F.col(key).alias("id"), tongue.alias("tongue"),
                         F.array_distinct(F.split(F.lower(F.col(text)), r"[^\p{L}]+")).alias("words"))
     sizes = texts.groupBy("tongue").agg(F.count("*").alias("n_docs"))
+    code = F.xxhash64("tongue", "word")
     counted = (texts.select("tongue", F.explode_outer("words").alias("word")).filter("length(word) > 2")
                .groupBy("tongue", "word").agg(F.count("*").alias("n")).filter("n > 2"))
     known = reliable_checkpoint(counted.join(F.broadcast(sizes), "tongue")
-                                .filter(F.col("n").between(F.col("n_docs") * RARE, F.col("n_docs") * COMMON)))
+                                .filter(F.col("n").between(F.col("n_docs") * RARE, F.col("n_docs") * COMMON)).withColumn("code", code))
+    # A document holds few of these words, so everything below works from their codes and not from texts.
+    path = scratch_folder(docs.sparkSession, "topic-words")
+    (texts.select("id", "tongue", F.explode_outer("words").alias("word")).select("id", "tongue", code.alias("code"))
+     .join(F.broadcast(known.select("code")), "code")
+     .groupBy("id", "tongue").agg(F.array_distinct(F.collect_list("code")).alias("codes")).write.parquet(path))
+    held = docs.sparkSession.read.parquet(path)
+
     order = F.row_number().over(Window.partitionBy("tongue").orderBy(F.desc("n"), "word"))
     first = reliable_checkpoint(known.withColumn("place", order).filter(F.col("place") <= CANDIDATES))
-    listed = first.groupBy("tongue").agg(F.collect_list("word").alias("listed"))
-    pairs = (texts.join(F.broadcast(listed), "tongue").select("tongue", F.array_intersect("words", "listed").alias("held"))
-             .select("tongue", "held", F.explode("held").alias("word")).select("tongue", "word", F.explode("held").alias("other"))
-             .groupBy("tongue", "word", "other").agg(F.count("*").alias("both")))
-    other = first.select("tongue", F.col("word").alias("other"), F.col("n").alias("n_other"), F.col("place").alias("before"))
-    follow = (pairs.join(first, ["tongue", "word"]).join(other, ["tongue", "other"])
-              .filter("before < place AND both * n_docs > 2D * n * n_other").select("tongue", "word"))
+    listed = first.groupBy("tongue").agg(F.collect_list("code").alias("listed"))
+    pairs = (held.join(F.broadcast(listed), "tongue").select(F.array_intersect("codes", "listed").alias("held"))
+             .select("held", F.explode("held").alias("code")).select("code", F.explode("held").alias("other"))
+             .groupBy("code", "other").agg(F.count("*").alias("both")))
+    other = first.select(F.col("code").alias("other"), F.col("n").alias("n_other"), F.col("place").alias("before"))
+    follow = (pairs.join(first, "code").join(other, "other")
+              .filter("before < place AND both * n_docs > 2D * n * n_other").select("code"))
     names = reliable_checkpoint(
-        first.join(follow, ["tongue", "word"], "left_anti").withColumn("place", order).filter(F.col("place") <= TOPICS)
-        .groupBy("tongue").agg(F.sort_array(F.collect_list(F.struct("place", "word", "n"))).alias("names")))
-
-    def words_of(rows: DataFrame, table: DataFrame, *columns: str) -> DataFrame:
-        code = F.xxhash64("tongue", "word")
-        return (rows.select(*columns, "tongue", F.explode_outer("words").alias("word")).select(*columns, code.alias("code"))
-                .join(F.broadcast(table.withColumn("code", code).drop("tongue", "word")), "code"))
+        first.join(follow, "code", "left_anti").withColumn("place", order).filter(F.col("place") <= TOPICS)
+        .groupBy("tongue").agg(F.sort_array(F.collect_list(F.struct("place", "word", "n", "code"))).alias("names")))
 
     places = range(TOPICS)
-    named = texts.join(F.broadcast(names), "tongue").select("tongue", "words", *[
-        F.coalesce(F.array_contains("words", F.get("names.word", F.lit(i))), F.lit(False)).cast("int").alias(f"t{i}") for i in places])
-    together = (words_of(named, known.select("tongue", "word"), *[f"t{i}" for i in places])
+    named = held.join(F.broadcast(names), "tongue").select("codes", *[
+        F.coalesce(F.array_contains("codes", F.get("names.code", F.lit(i))), F.lit(False)).cast("int").alias(f"t{i}") for i in places])
+    together = (named.select(F.explode("codes").alias("code"), *[f"t{i}" for i in places])
                 .groupBy("code").agg(*[F.sum(f"t{i}").alias(f"t{i}") for i in places]))
     rate = F.col("n") / F.col("n_docs")
     speaks = reliable_checkpoint(
-        known.withColumn("code", F.xxhash64("tongue", "word")).join(together, "code").join(F.broadcast(names), "tongue")
-        .select("tongue", "word", *[F.log((F.col(f"t{i}") + PRIOR * rate) / ((F.get("names.n", F.lit(i)) + PRIOR) * rate)).alias(f"t{i}")
-                                    for i in places]))
-    sums = (words_of(texts, speaks, "id", "tongue")
+        known.join(together, "code").join(F.broadcast(names), "tongue")
+        .select("code", *[F.log((F.col(f"t{i}") + PRIOR * rate) / ((F.get("names.n", F.lit(i)) + PRIOR) * rate)).alias(f"t{i}")
+                          for i in places]))
+    sums = (held.select("id", "tongue", F.explode("codes").alias("code")).join(F.broadcast(speaks), "code")
             .groupBy("id", "tongue").agg(*[F.sum(f"t{i}").alias(f"t{i}") for i in places]))
     best = F.array_max(F.array(*[F.struct(F.col(f"t{i}").alias("score"), F.get("names.word", F.lit(i)).alias("word")) for i in places]))
     return sums.join(F.broadcast(names), "tongue").select(

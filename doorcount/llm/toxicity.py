@@ -32,6 +32,8 @@ SMOOTHING = 1.0
 PENALTY = 1.0
 #: Rows share few features, so steps this much longer than the safe bound still settle.
 SPEED = 8.0
+#: Features of labelled texts that the fit looks at together.
+FIT_BLOCK = 1 << 18
 
 _FOLDED = np.arange(256, dtype=np.uint64)
 _FOLDED[65:91] += 32
@@ -87,21 +89,32 @@ class Classifier:
         return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
 
-def _fit_weights(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, labels: np.ndarray,
+def _fit_weights(ends: np.ndarray, columns: np.ndarray, values: np.ndarray, labels: np.ndarray,
                  bias: float) -> tuple[np.ndarray, float]:
-    """Logistic regression with a squared penalty, by accelerated gradient steps."""
+    """Logistic regression with a squared penalty, by accelerated gradient steps.
+
+    Row ``i`` has the features ``columns[ends[i]:ends[i + 1]]``.  Rows are
+    taken a block at a time, which keeps the driver's memory small.
+    """
     n, width = len(labels), len(values)
-    scaled = values[columns]
-    per_row = np.bincount(rows, weights=scaled ** 2, minlength=n)
-    step = 1 / (0.25 * (per_row.max(initial=0) + 1) * n + PENALTY)
-    weights = ahead = np.zeros(width + 1)
+    cuts = np.unique(np.append(np.searchsorted(ends, np.arange(0, len(columns), FIT_BLOCK)), [0, n]))
+    blocks = [(a, b) for a, b in zip(cuts.tolist(), cuts[1:].tolist())]
+    rows_of = lambda a, b: np.repeat(np.arange(b - a), np.diff(ends[a:b + 1]))
+    longest = max((np.bincount(rows_of(a, b), weights=values[columns[ends[a]:ends[b]]] ** 2, minlength=1).max() for a, b in blocks), default=0)
+    step = 1 / (0.25 * (longest + 1) * n + PENALTY)
+    weights = np.zeros(width + 1)
     weights[-1] = bias
     ahead = weights.copy()
     for i in range(400):
-        total = np.bincount(rows, weights=scaled * ahead[columns], minlength=n) + ahead[-1]
-        error = 1 / (1 + np.exp(-np.clip(total, -30, 30))) - labels
-        gradient = np.bincount(columns, weights=scaled * error[rows], minlength=width) + PENALTY * ahead[:-1]
-        new = ahead - step * SPEED * np.append(gradient, error.sum())
+        gradient = np.append(PENALTY * ahead[:-1], 0.0)
+        scaled = values * ahead[:-1]
+        for a, b in blocks:
+            own, rows = columns[ends[a]:ends[b]], rows_of(a, b)
+            total = np.bincount(rows, weights=scaled[own], minlength=b - a) + ahead[-1]
+            error = 1 / (1 + np.exp(-np.clip(total, -30, 30))) - labels[a:b]
+            gradient[:-1] += values * np.bincount(own, weights=error[rows], minlength=width)
+            gradient[-1] += error.sum()
+        new = ahead - step * SPEED * gradient
         ahead = new + i / (i + 3) * (new - weights)
         weights = new
     return weights[:-1] * values, float(weights[-1])
@@ -152,10 +165,9 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
                 [batch.column("label"), pa.ListArray.from_arrays(ends, feature.astype(np.int32))], ["label", "features"])
 
     rows = sample.mapInArrow(active, "label int, features array<int>").toArrow()
-    lists = rows.column("features").combine_chunks()
-    sizes = pc.list_value_length(lists).to_numpy(zero_copy_only=False)
-    weights, bias = _fit_weights(np.repeat(np.arange(len(rows)), sizes), lists.flatten().to_numpy(),
-                                 ratio[best], rows.column("label").to_numpy().astype(float), bias)
+    sizes = pc.list_value_length(rows.column("features")).to_numpy()
+    columns = np.concatenate([part.flatten().to_numpy() for part in rows.column("features").chunks])
+    weights, bias = _fit_weights(np.append(0, np.cumsum(sizes)), columns, ratio[best], rows.column("label").to_numpy().astype(float), bias)
     return Classifier(features, weights, bias)
 
 
