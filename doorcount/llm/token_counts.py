@@ -1,7 +1,7 @@
 """Token counts of texts by a two-tier lookup that never shuffles pre-tokens.
 
-The lengths of the most frequent pre-tokens, found in a small sample, go to
-all workers as one table.  Other pre-tokens are encoded where they occur and
+The lengths of the most frequent words of all texts go to all workers as one
+table.  Other pre-tokens are encoded where they occur and
 kept in the worker's cache.  A pre-token here is a stretch of text at whose
 ends the tokenizer always cuts, whatever stands beyond.
 """
@@ -19,11 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorcount.llm.shared import read
-from doorcount.llm.text import chunks, text_bytes
+from doorcount.llm.text import chunks, numbered, text_bytes, words
 from doorcount.llm.tokens import Cache, load_tokenizer, tokenizer_file
 
-#: Documents whose pre-tokens are counted to choose the frequent ones.  It decides speed only.
-SAMPLE_ROWS = 2_000
 #: Pre-tokens in the table that goes to all workers.
 TABLE_ROWS = 1 << 15
 
@@ -62,22 +60,31 @@ def counts(definition: str) -> Counts:
 
 
 def frequent_lengths(docs: DataFrame, definition: str, text: str = "text") -> dict[bytes, int]:
-    """Token counts of the pre-tokens that are most frequent in a sample of rows."""
+    """Token counts of the words that are most frequent in all texts, with the space before them.
+
+    Each task hands on its own most frequent words.  Words that occur once in
+    a stretch of text are not counted there.
+    """
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: Counter[bytes] = Counter()
+        total: Counter[bytes] = Counter()
         for batch in chunks(batches, "text"):
-            for value in batch.column("text").to_pylist():
-                found.update(pre_tokens((value or "").encode()))
-        top = found.most_common(TABLE_ROWS)
+            found = words(batch.column("text"), split_stops=True)
+            if len(found.hashes):
+                numbers, places = numbered(found.hashes)
+                times = np.bincount(numbers)
+                often = np.flatnonzero(times > 1)
+                total.update(dict(zip(found.strings(places[often]).to_pylist(), times[often].tolist())))
+            if len(total) > 8 * TABLE_ROWS:
+                total = Counter(dict(total.most_common(4 * TABLE_ROWS)))
+        top = total.most_common(TABLE_ROWS)
         yield pa.RecordBatch.from_arrays([pa.array([x for x, _ in top], pa.binary()), pa.array([n for _, n in top], pa.int64())],
                                          ["part", "n"])
 
-    sample = docs.select(F.col(text).alias("text")).limit(SAMPLE_ROWS)
-    top = (sample.mapInArrow(tally, "part binary, n long").groupBy("part").agg(F.sum("n").alias("n"))
-           .orderBy(F.desc("n"), "part").limit(TABLE_ROWS).collect())
+    top = (docs.select(F.col(text).alias("text")).mapInArrow(tally, "part binary, n long").groupBy("part").agg(F.sum("n").alias("n"))
+           .filter("octet_length(part) < 64").orderBy(F.desc("n"), "part").limit(TABLE_ROWS).collect())
     encode = Counts(definition)._encode
-    return {bytes(r["part"]): encode(bytes(r["part"])) for r in top if len(r["part"]) <= 64}
+    return {part: encode(part) for part in [b".", b",", *(b" " + bytes(r["part"]) for r in top)]}
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 1024, key: str = "doc_id", text: str = "text") -> DataFrame:

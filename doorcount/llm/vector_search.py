@@ -9,6 +9,7 @@ whose bound still reaches the k-th exact score found.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from decimal import Decimal
 
 import numpy as np
 import pyarrow as pa
@@ -24,17 +25,17 @@ SCALE = 256
 CELLS = 64
 #: Vectors whose cells are scanned together, and queries answered together.
 BLOCK, QUERY_BLOCK = 8192, 512
-#: Beyond this size components are cut, so that no score leaves 64 bits.
-LARGEST = 1 << 28
+#: Scaled components must lie between minus and plus this, so that scores fit 38 digits.
+LARGEST = 1 << 57
 
 
 def whole_vectors(rows: DataFrame, key: str, vector: str) -> DataFrame:
-    """``id`` and ``v``, the components as whole numbers; vectors with null or non-finite ones are left out."""
+    """``id`` and ``v``, the components as whole numbers; vectors with null, non-finite or too large ones are left out."""
     value = F.col(vector).cast("array<double>")
     fine = F.col(vector).isNotNull() & (F.size(value) > 0) & F.forall(
-        value, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    cut = lambda x: F.greatest(F.least(F.floor(F.greatest(F.least(x, F.lit(1e9)), F.lit(-1e9)) * SCALE), F.lit(LARGEST)), F.lit(-LARGEST))
-    return rows.filter(fine & F.col(key).isNotNull()).select(F.col(key).alias("id"), F.transform(value, cut).alias("v"))
+        value, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) * SCALE < float(LARGEST)))
+    return rows.filter(fine & F.col(key).isNotNull()).select(
+        F.col(key).alias("id"), F.transform(value, lambda x: F.floor(x * SCALE)).alias("v"))
 
 
 def _matrices(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -55,7 +56,8 @@ def _product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     largest = [int(np.abs(x).max(initial=0)) for x in (a, b)]
     if largest[0] * largest[1] * a.shape[1] < 1 << 52:
         return (a.astype(np.float64) @ b.astype(np.float64)).astype(np.int64)
-    return a @ b
+    # Doubled scores and their bounds must fit as well.
+    return a @ b if largest[0] * largest[1] * a.shape[1] < 1 << 60 else a.astype(object) @ b.astype(object)
 
 
 def approximation_file(vectors: DataFrame, k: int, slots: int) -> DataFrame:
@@ -83,8 +85,13 @@ def approximation_file(vectors: DataFrame, k: int, slots: int) -> DataFrame:
     return vectors.mapInArrow(build, "slot int, size int, ids binary, cells binary, low binary, width binary")
 
 
-def _bounds(queries: DataFrame, blocks: DataFrame, k: int, slots: int) -> DataFrame:
-    """Candidates ``(query_id, vec_id, lower, upper)`` that can be among a block's best ``k``."""
+def _bounds(queries: DataFrame, blocks: DataFrame, k: int, slots: int, number: str) -> DataFrame:
+    """Candidates ``(query_id, vec_id, lower, upper)`` that can be among a block's best ``k``.
+
+    ``number`` is the type that holds doubled scores: ``long``, or ``decimal(38,0)`` for very large ones.
+    """
+    as_number = pa.array if number == "long" else lambda x: pa.array([Decimal(int(v)) for v in x], pa.decimal128(38))
+    worst = np.iinfo(np.int64).min if number == "long" else -10 ** 37
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, values in _matrices(batches, QUERY_BLOCK):
@@ -102,19 +109,21 @@ def _bounds(queries: DataFrame, blocks: DataFrame, k: int, slots: int) -> DataFr
                 middle = _product(queries, (2 * (low + cells * width) + width - 1).T)
                 error = _product(np.abs(queries), (width - 1)[:, None])
                 own = query_ids[:, None] == ids[None, :]
-                lower = np.where(own, np.iinfo(np.int64).min, middle - error)
+                lower = np.where(own, worst, middle - error)
                 upper = middle + error
                 if len(ids) > k:
                     least = np.partition(lower, len(ids) - k, axis=1)[:, len(ids) - k]
                     q, v = np.nonzero((upper >= least[:, None]) & ~own)
                 else:
                     q, v = np.nonzero(~own)
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (query_ids[q], ids[v], lower[q, v], upper[q, v])],
-                                                 ["query_id", "vec_id", "lower", "upper"])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(query_ids[q]), pa.array(ids[v]), as_number(lower[q, v]), as_number(upper[q, v])],
+                    ["query_id", "vec_id", "lower", "upper"])
 
     spread = queries.mapInArrow(gather, "size int, query_ids binary, queries binary").withColumn(
         "slot", F.explode(F.sequence(F.lit(0), F.lit(slots - 1))))
-    return blocks.join(spread, ["slot", "size"]).mapInArrow(scan, "query_id long, vec_id long, lower long, upper long")
+    return blocks.join(spread, ["slot", "size"]).mapInArrow(
+        scan, f"query_id long, vec_id long, lower {number}, upper {number}")
 
 
 def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "vec_id",
@@ -124,21 +133,26 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 5, key: st
     Scores are exact products of components scaled by 256 and rounded down.
     Ties go to smaller keys, and a query never finds its own key.  Only
     vectors of equal length are compared.  Vectors that are null or empty or hold
-    null or non-finite components, and rows without a key, take no part; repeated
-    rows count once.  Returns ``query_id``, ``rank``, ``vec_id`` and ``score``.
+    null, non-finite or astronomic components (2^49 or more), and rows without a
+    key, take no part; repeated rows count once.  A score of more than 64 bits is
+    ranked like any other, but returned as null.  Returns ``query_id``, ``rank``, ``vec_id`` and ``score``.
     """
     slots = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     whole = reliable_checkpoint(whole_vectors(vectors, key, vector).distinct())
     queries = whole_vectors(vectors.filter(is_query), key, vector).distinct()
     best = lambda column, *ties: F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc(column), *ties))
-    bounds = reliable_checkpoint(_bounds(queries, approximation_file(whole, k, slots), k, slots).distinct())
+    most = whole.agg(F.max(F.greatest(F.array_max("v"), -F.array_min("v"))), F.max(F.size("v"))).first()
+    number = "long" if 4 * (most[0] or 0) ** 2 * (most[1] or 0) < 1 << 62 else "decimal(38,0)"
+    bounds = reliable_checkpoint(_bounds(queries, approximation_file(whole, k, slots), k, slots, number).distinct())
     sure = (bounds.withColumn("place", best("lower", "vec_id")).filter(F.col("place") == k)
             .select("query_id", F.col("lower").alias("least")))
     ordered = reliable_checkpoint(bounds.join(sure, "query_id", "left").filter("least IS NULL OR upper >= least")
                                   .withColumn("place", best("upper", "vec_id")).select("query_id", "vec_id", "upper", "place"))
 
     def exact(pairs: DataFrame) -> DataFrame:
-        score = F.aggregate(F.zip_with("q", "v", lambda a, b: a * b), F.lit(0).cast("long"), lambda a, b: a + b)
+        part = "long" if number == "long" else "decimal(19,0)"
+        score = F.aggregate(F.zip_with("q", "v", lambda a, b: (a.cast(part) * b.cast(part)).cast(number)), F.lit(0).cast(number),
+                            lambda a, b: (a + b).cast(number))
         return (pairs.join(whole.withColumnRenamed("id", "vec_id"), "vec_id")
                 .join(queries.select(F.col("id").alias("query_id"), F.col("v").alias("q")), "query_id")
                 .select("query_id", "vec_id", score.alias("score")))
@@ -149,7 +163,7 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 5, key: st
     # Bounds are of doubled scores.
     rest = exact(ordered.filter(F.col("place") > 2 * k).join(reached, "query_id").filter("upper >= 2 * least"))
     return (first.unionByName(rest).withColumn("rank", best("score", "vec_id")).filter(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+            .select("query_id", "rank", "vec_id", F.col("score").try_cast("long").alias("score")))
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from doorcount.llm import (exact_dedup, lm_scores, mixing, near_dedup, packing, records, substring_dedup, token_counts,
                            toxicity, vector_search)
-from doorcount.llm.lattice import Lattice
+from doorcount.llm.lattice import Lattice, piece_key
 from doorcount.llm.shared import scratch_folder, with_ids, without_ids
 from doorcount.llm.text import words
 from doorcount.llm.tokens import load_tokenizer, tokenizer_file
@@ -218,6 +218,17 @@ def test_vector_search(spark):
     assert vector_search.top_inner_products(rows.limit(0), F.col("vec_id") % 50 == 0).count() == 0
 
 
+def test_large_components_are_not_cut(spark):
+    vectors = {0: [1.0, 2e6], 1: [1.0, 3e6], 2: [1.0, 2e6 + 1], 3: [4e9, 1.0], 4: [-5e6, -5e6], 5: [1e14, 1.0]}
+    whole = {i: [int(256 * x) for x in v] for i, v in vectors.items()}
+    found = vector_search.top_inner_products(spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<double>"), F.lit(True), k=3)
+    expected = []
+    for q, a in whole.items():
+        scores = sorted((-sum(x * y for x, y in zip(a, b)), i) for i, b in whole.items() if i != q)[:3]
+        expected += [(q, n + 1, i, -s if abs(s) < 1 << 63 else None) for n, (s, i) in enumerate(scores)]
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+
+
 def test_raking_reaches_its_targets(spark, empty):
     cells = spark.createDataFrame([("a", "x", "p", 900), ("a", "y", "p", 50), ("b", "x", "q", 30), ("b", "y", None, 20), (None, "x", "p", 10)],
                                   "source string, lang string, topic string, tokens long")
@@ -273,20 +284,33 @@ def test_toxicity_finds_held_out_texts(spark, empty):
 
 
 def test_lattice_sums_all_segmentations():
-    lattice = Lattice.from_pieces({b"a": 3.0, b"b": 2.0, b"ab": 4.0, b"ba": 1.0, b"abab": 1.0})
+    lattice = Lattice.from_pieces({b"a": 3.0, b"b": 2.0, b"ab": 4.0, b"ba": 1.0, b"abab": 1.0, b"abababababab": 5.0})
     weight = dict(zip(lattice.keys.tolist(), range(len(lattice.keys))))
 
     def total(word: bytes, start: int = 0) -> float:
         if start == len(word):
             return float(np.exp(lattice.end))
         table = lattice.later if start else lattice.begin
-        keys = [(n, int.from_bytes(word[start:start + n], "little")) for n in range(1, min(8, len(word) - start) + 1)]
+        keys = [(n, piece_key(word[start:start + n])) for n in range(1, len(word) - start + 1)]
         return sum(np.exp(table[weight[k]]) * total(word, start + n) for n, k in keys if k in weight)
 
-    some = [b"a", b"ab", b"ababab", b"c", b"abababababab"]
+    some = [b"a", b"ab", b"ababab", b"c", b"abababababab", b"\0b"]
     assert np.allclose(lattice.log_probabilities(pa.array(some)), [np.log(total(w)) for w in some])
 
 
+def test_long_words_are_scored_whole():
+    lattice = Lattice.from_pieces({b"a": 3.0, b"ab": 4.0, b"abababababab": 5.0, b"bab": 2.0})
+    weight = dict(zip(lattice.keys.tolist(), range(len(lattice.keys))))
+    for word in (b"ab" * 150, b"ab" * 2048, b"ab" * 2048 + b"a", b"abb" * 4000):
+        # Log probability of all that follows each place, from the end.
+        after = [0.0] * (len(word) + 1)
+        for i in range(len(word) - 1, -1, -1):
+            table = lattice.later if i else lattice.begin
+            ways = [table[weight[k]] + after[i + n] for n in range(1, min(12, len(word) - i) + 1) if (k := piece_key(word[i:i + n])) in weight]
+            after[i] = float(np.logaddexp.reduce(ways))
+        assert np.isclose(lattice.log_probabilities(pa.array([word]))[0], after[0] + lattice.end, rtol=1e-9)
+
+
 def test_scores_of_documents(docs, empty):
     pieces = lm_scores.vocabulary_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     texts = {i: [w.lower() for w in split(t)] + [None] for i, t in odd_texts().items()}
