@@ -65,9 +65,9 @@ def _repeated_nodes(docs: DataFrame, window: int) -> np.ndarray:
 
 
 def _traced(docs: DataFrame, window: int, nodes, whole: bool) -> DataFrame:
-    """The paths whose k-mer occurs twice: ``path`` (a hash of its words), ``id`` and ``start``.
+    """The paths whose k-mer occurs twice: ``path`` (a hash of its words), ``id``, ``start`` and the document's ``length``.
 
-    ``whole`` adds what the graph needs: the k-mer (``node``), the path that
+    ``whole`` replaces the length by what the graph needs: the k-mer (``node``), the path that
     follows in the document, a ``place`` that orders paths as documents have
     them, and 32 bits of each window's hash.
     """
@@ -82,7 +82,9 @@ def _traced(docs: DataFrame, window: int, nodes, whole: bool) -> DataFrame:
             kept = np.flatnonzero(nodes.value[place >> 6] >> (place & 63) & 1)
             inside = start - found.first[owner]
             columns = [pa.array(path[kept]), batch.column("id").take(pa.array(owner[kept])), pa.array(inside[kept])]
-            if whole:
+            if not whole:
+                columns.append(pa.array(found.counts[owner[kept]]))
+            else:
                 same = np.append(owner[1:] == owner[:-1], False) if len(owner) else owner.astype(bool)
                 following = np.where(same, np.append(path[1:], 0), 0) if len(path) else path
                 document = batch.column("document").to_numpy()[owner]
@@ -92,9 +94,10 @@ def _traced(docs: DataFrame, window: int, nodes, whole: bool) -> DataFrame:
                             pa.array([raw[4 * a:4 * b] for a, b in zip(ranges[kept].tolist(), ranges[kept + 1].tolist())], pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, names)
 
-    names = ["path", "id", "start"] + ["node", "following", "place", "windows"] * whole
+    names = ["path", "id", "start"] + (["node", "following", "place", "windows"] if whole else ["length"])
+    more = "node long, following long, place long, windows binary" if whole else "length long"
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.withColumn("document", F.xxhash64("id")).mapInArrow(trace, f"path long, id {kind}, start long" + ", node long, following long, place long, windows binary" * whole)
+    return docs.withColumn("document", F.xxhash64("id")).mapInArrow(trace, f"path long, id {kind}, start long, {more}")
 
 
 def _compacted(paths: DataFrame) -> DataFrame:
@@ -117,7 +120,10 @@ def _compacted(paths: DataFrame) -> DataFrame:
 
 
 def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
-    """``(id, start, n)``: ``n`` windows from word ``start`` on whose words also begin elsewhere."""
+    """``(id, start, n)``: ``n`` windows from word ``start`` on whose words also begin elsewhere.
+
+    ``length``, the number of the document's words, is null in some rows.
+    """
     spark = docs.sparkSession
     nodes = spark.sparkContext.broadcast(_repeated_nodes(docs, window))
     kind = docs.schema["id"].dataType.simpleString()
@@ -128,7 +134,7 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
         F.count("*").alias("times"), F.min("id").alias("id"), F.min("start").alias("start"), F.min("place").alias("place"),
         only.alias("following")).write.parquet(table)
     paths = spark.read.parquet(table)
-    stretches = _traced(docs, window, nodes, whole=False).join(_compacted(paths), "path").select("id", "start", "n")
+    stretches = _traced(docs, window, nodes, whole=False).join(_compacted(paths), "path").select("id", "start", "n", "length")
     branching = paths.groupBy("node").agg(F.count("*").alias("ways")).filter("ways > 1").select("node")
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,7 +153,8 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     single = paths.select("node", "windows", "times", "id", "start").join(branching, "node", "left_semi").mapInArrow(
         split, f"window long, times long, id {kind}, start long")
     twice = single.groupBy("window").agg(F.sum("times").alias("n")).filter("n > 1").select("window")
-    parts = single.filter("times = 1").join(twice, "window", "left_semi").select("id", "start", F.lit(1).cast("long").alias("n"))
+    parts = single.filter("times = 1").join(twice, "window", "left_semi").select("id", "start", F.lit(1).cast("long").alias("n"),
+                                                                                     F.lit(None).cast("long").alias("length"))
     return stretches.unionByName(parts)
 
 
@@ -171,8 +178,16 @@ def without_repeats(docs: DataFrame, window: int = 35, key: str = "doc_id", text
     key lose the words at the places found in any of them.
     """
     plain = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    spans = reliable_checkpoint(repeated_windows(plain.filter("id IS NOT NULL"), window).groupBy("id").agg(
-        F.collect_list("start").alias("starts"), F.collect_list("n").alias("sizes")))
+    # Where repeats cover a whole document nothing is left of it, so its text need not be moved.
+    reach = F.aggregate("spans", F.lit(0).cast("long"), lambda end, s: F.when(
+        s["start"] <= end, F.greatest(end, s["start"] + s["n"] + window - 1)).otherwise(end))
+    several = plain.groupBy("id").agg(F.count("*").alias("rows")).filter("rows > 1")
+    spans = reliable_checkpoint(
+        repeated_windows(plain.filter("id IS NOT NULL"), window).groupBy("id").agg(
+            F.sort_array(F.collect_list(F.struct("start", "n"))).alias("spans"), F.max("length").alias("length"))
+        .join(several, "id", "left").withColumn("gone", F.col("rows").isNull() & F.coalesce(reach == F.col("length"), F.lit(False))))
+    gone = spans.filter("gone").select("id", F.col("length").alias("n_words"), F.col("length").alias("n_removed"), F.lit("").alias("kept_text"))
+    partly = spans.filter("NOT gone").select("id", F.col("spans.start").alias("starts"), F.col("spans.n").alias("sizes"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "text"):
@@ -182,11 +197,11 @@ def without_repeats(docs: DataFrame, window: int = 35, key: str = "doc_id", text
                                              ["id", "n_words", "n_removed", "kept_text"])
 
     none = F.lit(None).cast("array<bigint>")
-    touched = with_ids(plain, spans, "id").join(spans, "id")
+    touched = with_ids(plain, partly, "id").join(partly, "id")
     untouched = without_ids(plain, spans, "id").select("id", "text", none.alias("starts"), none.alias("sizes"))
     kind = plain.schema["id"].dataType.simpleString()
     return untouched.unionByName(touched).mapInArrow(
-        cut, f"id {kind}, n_words long, n_removed long, kept_text string").withColumnRenamed("id", key)
+        cut, f"id {kind}, n_words long, n_removed long, kept_text string").unionByName(gone).withColumnRenamed("id", key)
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
