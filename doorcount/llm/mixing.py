@@ -53,16 +53,18 @@ def word_topics(docs: DataFrame, key: str = "id", text: str = "text", lang: str
     texts = docs.select(F.col(key).alias("id"), tongue.alias("tongue"),
                         F.array_distinct(F.split(F.lower(F.col(text)), r"[^\p{L}]+")).alias("words"))
     sizes = texts.groupBy("tongue").agg(F.count("*").alias("n_docs"))
-    code = F.xxhash64("tongue", "word")
+    code_of = lambda word: F.shiftrightunsigned(F.xxhash64("tongue", word), 1)
     counted = (texts.select("tongue", F.explode_outer("words").alias("word")).filter("length(word) > 2")
                .groupBy("tongue", "word").agg(F.count("*").alias("n")).filter("n > 2"))
     known = reliable_checkpoint(counted.join(F.broadcast(sizes), "tongue")
-                                .filter(F.col("n").between(F.col("n_docs") * RARE, F.col("n_docs") * COMMON)).withColumn("code", code))
-    # A document holds few of these words, so everything below works from their codes and not from texts.
+                                .filter(F.col("n").between(F.col("n_docs") * RARE, F.col("n_docs") * COMMON)).withColumn("code", code_of("word")))
+    # Each of these words stands in a hundredth of a language's documents or more.  There are thus at most a hundred
+    # times as many as an average document has words, few enough for a list, and few of them in one document:
+    # everything below works from their codes and not from texts.
+    listed = ",".join(f"{r['code']}L" for r in known.select("code").collect()) or "NULL"
     path = scratch_folder(docs.sparkSession, "topic-words")
-    (texts.select("id", "tongue", F.explode_outer("words").alias("word")).select("id", "tongue", code.alias("code"))
-     .join(F.broadcast(known.select("code")), "code")
-     .groupBy("id", "tongue").agg(F.array_distinct(F.collect_list("code")).alias("codes")).write.parquet(path))
+    (texts.select("id", "tongue", F.transform("words", code_of).alias("codes"))
+     .select("id", "tongue", F.expr(f"filter(codes, c -> c IN ({listed}))").alias("codes")).filter("size(codes) > 0").write.parquet(path))
     held = docs.sparkSession.read.parquet(path)
 
     order = F.row_number().over(Window.partitionBy("tongue").orderBy(F.desc("n"), "word"))
