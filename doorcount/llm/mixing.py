@@ -35,6 +35,8 @@ TOPICS = 12
 CANDIDATES = 100
 #: Words in fewer or more of a language's documents than these shares say little of a topic.
 RARE, COMMON = 0.01, 0.1
+#: Numbers of 64 bits in the table that picks out a language's words: 32 KB.
+WORD_SLOTS = 4096
 #: Documents that a topic's word counts are mixed with, at the word's overall rate.
 PRIOR = 50
 #: What follows the language in the topic of documents that hold no word of any topic.
@@ -58,13 +60,17 @@ def word_topics(docs: DataFrame, key: str = "id", text: str = "text", lang: str
                .groupBy("tongue", "word").agg(F.count("*").alias("n")).filter("n > 2"))
     known = reliable_checkpoint(counted.join(F.broadcast(sizes), "tongue")
                                 .filter(F.col("n").between(F.col("n_docs") * RARE, F.col("n_docs") * COMMON)).withColumn("code", code_of("word")))
-    # Each of these words stands in a hundredth of a language's documents or more.  There are thus at most a hundred
-    # times as many as an average document has words, few enough for a list, and few of them in one document:
-    # everything below works from their codes and not from texts.
-    listed = ",".join(f"{r['code']}L" for r in known.select("code").collect()) or "NULL"
+    # A document holds few of these words, so everything below works from their codes and not from texts.  A table of
+    # bits for each language picks them out, and a few others by chance, which find no partner in the joins below.
+    slot, bit = (lambda c: F.shiftright(c, 6).bitwiseAND(WORD_SLOTS - 1).cast("int")), (lambda c: c.bitwiseAND(63).cast("int"))
+    marks = (known.groupBy("tongue", slot(F.col("code")).alias("slot")).agg(F.expr("bit_or(shiftleft(1L, cast(code & 63 AS int)))").alias("bits"))
+             .groupBy("tongue").agg(F.map_from_entries(F.collect_list(F.struct("slot", "bits"))).alias("bits")))
+    marks = reliable_checkpoint(marks.select("tongue", F.transform(
+        F.sequence(F.lit(0), F.lit(WORD_SLOTS - 1)), lambda i: F.coalesce(F.try_element_at("bits", i), F.lit(0).cast("long"))).alias("bits")))
+    marked = lambda c: F.call_function("shiftright", F.get("bits", slot(c)), bit(c)).bitwiseAND(1) == 1
     path = scratch_folder(docs.sparkSession, "topic-words")
-    (texts.select("id", "tongue", F.transform("words", code_of).alias("codes"))
-     .select("id", "tongue", F.expr(f"filter(codes, c -> c IN ({listed}))").alias("codes")).filter("size(codes) > 0").write.parquet(path))
+    (texts.join(F.broadcast(marks), "tongue").select("id", "tongue", "bits", F.transform("words", code_of).alias("codes"))
+     .select("id", "tongue", F.filter("codes", marked).alias("codes")).filter("size(codes) > 0").write.parquet(path))
     held = docs.sparkSession.read.parquet(path)
 
     order = F.row_number().over(Window.partitionBy("tongue").orderBy(F.desc("n"), "word"))
