@@ -3,6 +3,7 @@
 Each source partition sends the sorted 64-bit fingerprints of its texts,
 Golomb-coded, to the owners of their ranges.  An owner sees which
 fingerprints occur twice and answers every source with one bit for each.
+A source sends a fingerprint once, however many of its texts have it.
 Only texts so marked are shuffled and compared byte by byte.
 """
 
@@ -20,6 +21,8 @@ from doorcount.session import reliable_checkpoint
 
 #: Fingerprints that one owner holds at once, about.
 OWNER_ROWS = 2_000_000
+#: Groups that hold more than one in so many of all rows are joined by broadcast; there are fewer than this of them.
+LARGE_SHARE = 10_000
 
 
 def golomb_encode(values: np.ndarray) -> bytes:
@@ -79,32 +82,34 @@ def repeated_fingerprints(rows: DataFrame, owners: int) -> DataFrame:
             for source in np.unique(sources):
                 found.setdefault(int(source), []).append(values[sources == source])
         for source, parts in found.items():
-            values = np.sort(np.concatenate(parts))
+            values, counts = np.unique(np.concatenate(parts), return_counts=True)
             cuts = _owner_cuts(values, owners)
             at = [i for i in range(owners) if cuts[i] < cuts[i + 1]]
             yield pa.RecordBatch.from_pydict({
                 "source": pa.array([source] * len(at), pa.int32()), "owner": pa.array(at, pa.int32()),
-                "codes": pa.array([golomb_encode(values[cuts[i]:cuts[i + 1]]) for i in at], pa.binary())})
+                "codes": pa.array([golomb_encode(values[cuts[i]:cuts[i + 1]]) for i in at], pa.binary()),
+                "repeated": pa.array([np.packbits(counts[cuts[i]:cuts[i + 1]] > 1).tobytes() for i in at], pa.binary())})
 
     def answer(table: pa.Table) -> pa.Table:
         lists = [golomb_decode(x) for x in table.column("codes").to_pylist()]
+        own = [np.unpackbits(np.frombuffer(bits, dtype=np.uint8), count=len(x)).astype(bool)
+               for x, bits in zip(lists, table.column("repeated").to_pylist())]
         values, counts = np.unique(np.concatenate(lists), return_counts=True)
         twice = values[counts > 1]
-        found = [np.isin(x, twice, assume_unique=False) for x in lists]
+        found = [np.isin(x, twice, assume_unique=True) | again for x, again in zip(lists, own)]
         return pa.table({"source": table.column("source"), "owner": table.column("owner"),
                          "bits": pa.array([np.packbits(x).tobytes() for x in found], pa.binary())})
 
     def mark(own: pa.Table, bitmaps: pa.Table) -> pa.Table:
-        values = own.column("fingerprint").to_numpy().view(np.uint64)
-        order = np.argsort(values, kind="stable")
-        cuts = _owner_cuts(values[order], owners)
+        values, row_values = np.unique(own.column("fingerprint").to_numpy().view(np.uint64), return_inverse=True)
+        cuts = _owner_cuts(values, owners)
         marked = np.zeros(len(values), dtype=bool)
         for owner, bits in zip(bitmaps.column("owner").to_pylist(), bitmaps.column("bits").to_pylist()):
             a, b = cuts[owner], cuts[owner + 1]
             marked[a:b] = np.unpackbits(np.frombuffer(bits, dtype=np.uint8), count=b - a)
-        return own.take(pa.array(np.sort(order[marked])))
+        return own.filter(pa.array(marked[row_values]))
 
-    codes = rows.select("source", "fingerprint").mapInArrow(send, "source int, owner int, codes binary")
+    codes = rows.select("source", "fingerprint").mapInArrow(send, "source int, owner int, codes binary, repeated binary")
     bitmaps = codes.groupBy("owner").applyInArrow(answer, "source int, owner int, bits binary")
     return rows.groupBy("source").cogroup(bitmaps.groupBy("source")).applyInArrow(mark, rows.schema)
 
@@ -123,15 +128,23 @@ def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     digests = reliable_checkpoint(plain.select(
         "id", F.spark_partition_id().alias("source"), F.xxhash64("t").alias("fingerprint"),
         F.sha2("t", 256).alias("text_sha256")))
-    shuffles = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    owners = max(shuffles, digests.count() // OWNER_ROWS)
+    shuffles, n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), digests.count()
+    owners = max(shuffles, n // OWNER_ROWS)
     suspects = reliable_checkpoint(repeated_fingerprints(
         digests.filter("id IS NOT NULL").select("source", "fingerprint", "id"), owners).select("id", "fingerprint"))
     texts = with_ids(plain, suspects, "id").withColumn("fingerprint", F.xxhash64("t"))
-    groups = (texts.groupBy("fingerprint", "t").agg(F.min("id").alias("keep_id"), F.count("*").alias("group_size"))
-              .filter("group_size > 1"))
-    equal = texts.join(groups, ["fingerprint", "t"]).select("id", "fingerprint", "keep_id", "group_size").distinct()
-    return digests.join(equal, ["id", "fingerprint"], "left").select(
+    # Grouping compares the texts themselves; each task first counts its own, so a common text is no large group.
+    groups = reliable_checkpoint(
+        texts.groupBy("fingerprint", "t").agg(F.min("id").alias("keep_id"), F.count("*").alias("group_size"))
+        .filter("group_size > 1").select("fingerprint", F.sha2("t", 256).alias("text_sha256"), "keep_id", "group_size"))
+    # Only the few groups that hold a large share of all rows could make one task's share of a join large.
+    large, same = F.col("group_size") * LARGE_SHARE > n, ["fingerprint", "text_sha256"]
+    common, known = F.broadcast(groups.filter(large)), digests.filter("id IS NOT NULL")
+    columns = ["id", "text_sha256", "keep_id", "group_size"]
+    found = (known.join(common, same).select(columns)
+             .unionByName(known.join(common, same, "left_anti").join(groups.filter(~large), same, "left").select(columns))
+             .unionByName(digests.filter("id IS NULL").select("id", "text_sha256"), allowMissingColumns=True))
+    return found.select(
         F.col("id").alias(key), F.coalesce("keep_id", "id").alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
         F.coalesce(F.col("keep_id") == F.col("id"), F.lit(True)).alias("kept"), "text_sha256")

@@ -156,9 +156,11 @@ def score_documents(docs: DataFrame, training: Column, pieces: dict[bytes, float
     totals = Totals((found[0] or 0) + ends, found[1] + (ends > 0), ends, once / (once + 2 * twice) if once and twice else 0.5)
     lattice = fit_lattice(counted, Lattice.from_pieces(pieces))
 
-    steps = sorted(counted.groupBy(F.least("n", F.lit(10_000)).alias("n")).count().collect(), reverse=True)
+    # Counts above 10,000 are taken together between doublings, so there are few steps on any corpus.
+    step = F.when(F.col("n") < 10_000, F.col("n")).otherwise(F.expr("shiftleft(10000L, length(bin(n div 10000)) - 1)"))
+    steps = sorted(counted.groupBy(step.alias("n")).count().collect(), reverse=True)
     held = np.cumsum([r["count"] for r in steps])
-    least = min((r["n"] for r, total in zip(steps, held) if total <= TABLE_WORDS), default=10_001)
+    least = min((r["n"] for r, total in zip(steps, held) if total <= TABLE_WORDS), default=1 << 62)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from doorcount.llm.shared import read
 from doorcount.llm.text import chunks
 from doorcount.llm.tokens import tokenizer_file, word_encoder
+from doorcount.session import reliable_checkpoint
 
 CAPACITY = 2048
 #: Pieces that one task packs, about: enough that its last, partly filled sequences hardly count.
@@ -92,7 +93,9 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 0, capacity: int = CAPAC
     Pieces are dealt at random to groups of about ``GROUP_PIECES``, each
     packed by one task; only their numbers travel, not their ids.
     """
-    groups = max(1, round(docs.count() / GROUP_PIECES))
+    # Their number, not that of documents, tells how many groups there must be.
+    pieces = reliable_checkpoint(token_pieces(docs, tokenizer, end_id, capacity, key, text))
+    groups = max(1, round(pieces.count() / GROUP_PIECES))
 
     def place(table: pa.Table) -> pa.Table:
         sequence, offset = sum_of_squares(table.column("length").to_numpy(), capacity)
@@ -100,7 +103,6 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 0, capacity: int = CAPAC
         return table.drop_columns(["group"]).append_column("sequence_id", pa.array(number)).append_column(
             "offset", pa.array(offset))
 
-    pieces = token_pieces(docs, tokenizer, end_id, capacity, key, text)
     dealt = pieces.withColumn("group", F.pmod(F.xxhash64("id", "piece", "ids_crc32"), F.lit(groups)))
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema)
     return dealt.groupBy("group").applyInArrow(

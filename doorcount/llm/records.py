@@ -37,6 +37,14 @@ _HEAD, _SUM = struct.Struct("<QI"), struct.Struct("<I")
 FRAME_BYTES = _HEAD.size + _SUM.size
 
 
+def file_system(address: str) -> tuple[fs.FileSystem, str]:
+    """The file system and the path on it behind a folder's address, as Spark writes it."""
+    for scheme, known in (("s3a://", "s3://"), ("s3n://", "s3://"), ("dbfs:/", "file:///dbfs/")):
+        if address.startswith(scheme):
+            address = known + address.removeprefix(scheme).lstrip("/")
+    return fs.FileSystem.from_uri(address)
+
+
 def masked_checksum(data: bytes) -> int:
     crc = zlib.crc32(data)
     return ((crc >> 15 | crc << 17) + MASK_DELTA) & 0xFFFFFFFF
@@ -75,7 +83,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
         end = np.array([end_id], dtype=encoder.dtype)
         order = TaskContext.get().partitionId()
         name = f"part-{order:06d}-{uuid.uuid4().hex}.records"
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = file_system(folder)
         store.create_dir(root, recursive=True)
         at = before = 0
         with store.open_output_stream(f"{root}/{name}") as out:
@@ -119,7 +127,7 @@ def read_records(spark: SparkSession, folder: str, index: DataFrame | None = Non
         "id", "file", "place", "bytes", "id_bytes", (F.col("file_start") + F.col("start_in_file")).alias("start"))
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = file_system(folder)
         name, source = None, None
         for batch in batches:
             out: list[bytes] = []

@@ -95,6 +95,11 @@ def test_records_round_trip(spark, docs, empty):
     assert records.read_records(spark, nothing).count() == 0
 
 
+def test_addresses_of_object_stores_are_known():
+    assert records.file_system("dbfs:/some/folder")[1] == "/dbfs/some/folder"
+    assert records.file_system("s3a://bucket/folder?region=eu-west-1")[1] == "bucket/folder"
+
+
 def test_damaged_records_are_refused():
     record = bytearray(records.frame(b"some payload"))
     assert records.unframe(bytes(record)) == b"some payload"
@@ -136,7 +141,9 @@ def test_golomb_round_trip():
     assert (exact_dedup.golomb_decode(exact_dedup.golomb_encode(same)) == same).all()
 
 
-def test_exact_duplicates(docs, empty):
+@pytest.mark.parametrize("share", [1, 10_000])
+def test_exact_duplicates(docs, empty, monkeypatch, share):
+    monkeypatch.setattr(exact_dedup, "LARGE_SHARE", share)
     plain = {i: re.sub(r"[\x20\x09-\x0d]+", " ", t or "") for i, t in odd_texts().items()}
     for i, row in by_id(exact_dedup.exact_duplicates(docs)).items():
         group = [j for j, t in plain.items() if t == plain[i]]
@@ -145,6 +152,13 @@ def test_exact_duplicates(docs, empty):
     assert exact_dedup.exact_duplicates(empty).count() == 0
 
 
+def test_a_common_text_is_sent_once(spark):
+    rows = spark.range(1000).select(F.lit(0).alias("source"), F.when(F.col("id") < 900, -5).otherwise(F.col("id")).alias("fingerprint"), "id")
+    other = spark.createDataFrame([(1, 950, 7000), (1, 3, 7001)], "source int, fingerprint long, id long")
+    found = exact_dedup.repeated_fingerprints(rows.unionByName(other).repartition("source"), owners=3)
+    assert sorted(r["id"] for r in found.collect()) == [*range(900), 950, 7000]
+
+
 def test_repeated_rows_and_missing_ids(spark, docs):
     """A repeated row leaves one; rows without an id all stay."""
     extra = docs.filter("doc_id = 101").unionByName(docs.filter("doc_id = 102").withColumn("doc_id", F.lit(None).cast("long")))
