@@ -21,13 +21,13 @@ job over millions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorcount import config
 from doorcount.functions.calendar import is_closed_day
 from doorcount.functions.dates import parse_open_date
-from doorcount.operators.readings import nest_day_visits
+from doorcount.operators.readings import nest_day_visits, open_slot_rows
 
 
 def parse_open_dates(requests: DataFrame) -> DataFrame:
@@ -146,3 +146,31 @@ def door_request_demand(served: DataFrame, sensors: DataFrame) -> DataFrame:
     )
     return per_door.join(ranks, "n_requests").select(
         "door_name", "store_id", "n_requests", "n_ok", "n_dates", "demand_rank")
+
+
+def restated_request_answers(requests: DataFrame, sensors: DataFrame, readings: DataFrame) -> DataFrame:
+    """Requests whose answer differs today, because readings were loaded or restated after it was given.
+
+    The answer then holds, for each hour, the latest load up to
+    ``requested_at``; the answer now holds the latest of all.  A NULL reading
+    is a value of its own.
+    """
+    asked = validate_requests(requests, sensors).where("status = 'ok'").select(
+        "request_id", "door_name", F.col("parsed_date").alias("open_date"), "requested_at")
+    # A door and day has at most twelve hours with a few loads each.
+    days = open_slot_rows(readings).groupBy("door_name", "open_date", "hour").agg(
+        F.collect_set(F.struct("loaded_at", "visits_nb")).alias("loads")).groupBy("door_name", "open_date").agg(
+        F.collect_list("loads").alias("hours"), F.max(F.array_max("loads")["loaded_at"]).alias("last_load"))
+    known = lambda loads: F.array_max(F.filter(loads, lambda x: x["loaded_at"] <= F.col("requested_at")))
+    answers = asked.join(days, ["door_name", "open_date"]).where("last_load > requested_at").withColumn(
+        "hours", F.transform("hours", lambda loads: F.struct(known(loads).alias("then"), F.array_max(loads).alias("now"))))
+
+    def visits(answer: str) -> Column:
+        values = F.filter(F.transform("hours", lambda h: h[answer]["visits_nb"]), lambda v: v.isNotNull())
+        return F.when(F.size(values) > 0, F.aggregate(values, F.lit(0.0), lambda a, b: a + b))
+
+    changed = lambda h: h["then"].isNotNull() & ~h["then"]["visits_nb"].eqNullSafe(h["now"]["visits_nb"])
+    return answers.select(
+        "request_id", "door_name", "open_date", F.size(F.filter("hours", lambda h: h["then"].isNull())).alias("n_added"),
+        F.size(F.filter("hours", changed)).alias("n_changed"), visits("then").alias("visits_then"),
+        visits("now").alias("visits_now")).where("n_added + n_changed > 0")

@@ -98,3 +98,23 @@ def provider_store_visits(merged: DataFrame, expected: DataFrame, sensors: DataF
     return doors.groupBy("store_id", "open_date").agg(
         F.count("*").cast("int").alias("n_doors"), F.sum("visits").alias("visits"),
         F.sum("n_imputed").cast("int").alias("n_imputed"), F.sum("n_unknown").cast("int").alias("n_unknown"))
+
+
+def receipts_change_drivers(baseline: DataFrame) -> DataFrame:
+    """Each store's weekly change in receipts, split into the part of its visits and the part of its conversion.
+
+    ``baseline`` is the result of :func:`store_conversion_baseline`.  A week is
+    compared with the one before over the weekdays that have a conversion in
+    both; without any, only ``n_days`` is known.
+    """
+    before = Window.partitionBy("store_id", F.weekday("open_date")).orderBy("open_date")
+    days = baseline.select("*", *(F.lag(c).over(before).alias(f"prev_{c}") for c in ("open_date", "visits", "n_receipts", "conversion")))
+    both = F.col("conversion").isNotNull() & F.col("prev_conversion").isNotNull()
+    total = lambda column, name: F.sum(F.when(both, F.col(column))).alias(name)
+    weeks = days.where("prev_open_date IS NOT NULL").groupBy(
+        "store_id", F.to_date(F.date_trunc("week", "open_date")).alias("week_start")).agg(
+        F.count_if(both).cast("int").alias("n_days"), total("visits", "visits"), total("prev_visits", "prev_visits"),
+        total("n_receipts", "n_receipts"), total("prev_n_receipts", "prev_receipts"))
+    traffic = (F.col("visits") - F.col("prev_visits")) * F.col("prev_receipts") / F.col("prev_visits")
+    return weeks.select("*", F.round(traffic, 9).alias("traffic_effect"),
+                        F.round(F.col("n_receipts") - F.col("prev_receipts") - traffic, 9).alias("conversion_effect"))

@@ -61,6 +61,7 @@ JOBS: dict[str, Job] = {
     "attach_sensor_profile": service.attach_sensor_profile,
     "validate_requests": service.validate_requests,
     "serve_visit_requests": service.serve_visit_requests,
+    "restated_request_answers": service.restated_request_answers,
     "to_visit_payloads": service.to_visit_payloads,
     "request_status_daily": service.request_status_daily,
     "door_request_demand": service.door_request_demand,
@@ -79,6 +80,9 @@ JOBS: dict[str, Job] = {
     "store_visit_anomalies": stores.store_visit_anomalies,
     "store_conversion_baseline": stores.store_conversion_baseline,
     "provider_store_visits": stores.provider_store_visits,
+    "receipts_change_drivers": stores.receipts_change_drivers,
+    "repair_silent_counters": stores.repair_silent_counters,
+    "calibrate_provider_doors": stores.calibrate_provider_doors,
     # approximate summaries and models
     "approx_distinct_passages": analytics.approx_distinct_passages,
     "approx_hourly_visit_quantiles": analytics.approx_hourly_visit_quantiles,
@@ -115,4 +119,5 @@ WRITERS: dict[str, Callable[..., DataFrame]] = {
     "daily_fetch_all_doors": service.run_daily_fetch_all_doors,
     "ingest_daily_fetches": fetches.run_ingest_daily_fetches,
     "provider_store_visits": stores.write_provider_store_visits,
+    "repair_silent_counters": stores.write_repaired_footfall,
 }

@@ -41,6 +41,11 @@ def validate_requests(spark: SparkSession, folder: str) -> DataFrame:
              "response_code", "message")
 
 
+def restated_request_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests whose answer has changed since it was given, so that clients can be told."""
+    return rq.restated_request_answers(*(read_table(spark, folder, name) for name in ("requests", "sensors", "readings")))
+
+
 def served_requests(spark: SparkSession, folder: str) -> DataFrame:
     """All request columns plus the bulk service's outcome and readings."""
     return rq.serve_visit_requests(read_table(spark, folder, "requests"),

@@ -1,9 +1,10 @@
-"""Jobs on whole stores: dashboard alerts, conversion and crossings after hours."""
+"""Jobs on stores and their counters: alerts, conversion, crossings after hours, dead and differing counters."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from doorcount.operators import counters as ct
 from doorcount.operators import stores as st
 from doorcount.plans.footfall import hourly_footfall
 from doorcount.plans.provider import expected_hourly_visits
@@ -28,6 +29,28 @@ def store_conversion_baseline(spark: SparkSession, folder: str) -> DataFrame:
     return st.store_conversion_baseline(hourly_footfall(spark, folder), *read_tables(spark, folder, "store_receipts"))
 
 
+def receipts_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each store's weekly change in receipts is due to visits, and how much to conversion."""
+    return st.receipts_change_drivers(store_conversion_baseline(spark, folder))
+
+
+def repair_silent_counters(spark: SparkSession, folder: str) -> DataFrame:
+    """The hourly footfall with the hours of dead counters filled in."""
+    return ct.repair_silent_counters(hourly_footfall(spark, folder))
+
+
+def write_repaired_footfall(spark: SparkSession, folder: str, target: str) -> DataFrame:
+    """Write the repaired hourly footfall to ``target``, one partition per open day."""
+    overwrite_partitions(repair_silent_counters(spark, folder), target, ["open_date"])
+    return spark.read.parquet(target)
+
+
+def calibrate_provider_doors(spark: SparkSession, folder: str) -> DataFrame:
+    """The factor that brings each door's provider figures to the level of the in-house counts."""
+    return ct.calibrate_provider_doors(hourly_footfall(spark, folder), merge_provider_feeds(spark, folder),
+                                       *read_tables(spark, folder, "faults"))
+
+
 def provider_store_visits(spark: SparkSession, folder: str) -> DataFrame:
     """Each store's daily visits from both provider feeds, corrected and without gaps."""
     return st.provider_store_visits(merge_provider_feeds(spark, folder), expected_hourly_visits(spark, folder),
