@@ -81,6 +81,7 @@ JOBS: dict[str, Job] = {
     "store_conversion_baseline": stores.store_conversion_baseline,
     "provider_store_visits": stores.provider_store_visits,
     "receipts_change_drivers": stores.receipts_change_drivers,
+    "match_control_stores": stores.match_control_stores,
     "repair_silent_counters": stores.repair_silent_counters,
     "calibrate_provider_doors": stores.calibrate_provider_doors,
     # approximate summaries and models

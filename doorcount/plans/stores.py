@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from doorcount.operators import controls
 from doorcount.operators import counters as ct
 from doorcount.operators import stores as st
 from doorcount.plans.footfall import hourly_footfall
@@ -34,6 +35,11 @@ def receipts_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
     return st.receipts_change_drivers(store_conversion_baseline(spark, folder))
 
 
+def match_control_stores(spark: SparkSession, folder: str) -> DataFrame:
+    """Five controls for each store, for judging a campaign or a refit."""
+    return controls.match_control_stores(st.store_day_visits(hourly_footfall(spark, folder)))
+
+
 def repair_silent_counters(spark: SparkSession, folder: str) -> DataFrame:
     """The hourly footfall with the hours of dead counters filled in."""
     return ct.repair_silent_counters(hourly_footfall(spark, folder))

@@ -7,6 +7,7 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from doorcount import schemas
+from doorcount.operators import controls
 from doorcount.operators import counters as ct
 from doorcount.operators import requests as rq
 from doorcount.operators import stores as st
@@ -65,3 +66,17 @@ def test_answers_that_later_loads_changed(spark):
     sensors = spark.createDataFrame([("a", 1, None, None, None, None)], schemas.SENSORS)
     found = rq.restated_request_answers(requests, sensors, readings).orderBy("request_id").collect()
     assert [tuple(r) for r in found] == [(1, "a", MONDAY, 5, 0, None, 10.0), (2, "a", MONDAY, 1, 2, 4.0, 10.0)]
+
+
+@pytest.mark.parametrize("block_stores", [2, 100])
+def test_controls_move_alike(spark, block_stores):
+    """Store 2 is twice store 1, 3 and 7 are equal, 4 moves the other way, and 5 never moves."""
+    visits = {1: [1, 2, 3, 5], 2: [2, 4, 6, 10], 3: [1, 2, 3, 4], 7: [1, 2, 3, 4], 4: [5, 3, 2, 1], 5: [4, 4, 4, 4]}
+    days = spark.createDataFrame([(s, MONDAY + timedelta(i), n) for s, row in visits.items() for i, n in enumerate(row)],
+                                 "store_id long, open_date date, visits long")
+    found: dict = {}
+    for r in controls.match_control_stores(days, k=3, block_stores=block_stores).orderBy("store_id", "rank").collect():
+        found.setdefault(r.store_id, []).append((r.control_store_id, r.correlation, round(r.level_ratio, 6)))
+    assert set(found) == {1, 2, 3, 4, 7} and [c for c, _, _ in found[1]] == [2, 3, 7] and [c for c, _, _ in found[3]] == [7, 1, 2]
+    assert found[1][0] == (2, 1.0, 0.5) and found[2][0] == (1, 1.0, 2.0)
+    assert len(found[4]) == 3 and all(r < 0 for _, r, _ in found[4])
