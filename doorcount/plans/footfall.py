@@ -134,17 +134,20 @@ def late_passage_restatement(spark: SparkSession, folder: str) -> DataFrame:
                                        read_table(spark, folder, "sensors"))
 
 
-def store_hour_heatmap(spark: SparkSession, folder: str) -> DataFrame:
+def store_hour_heatmap(spark: SparkSession, folder: str, start: date = DEFAULT_START,
+                       end: date = DEFAULT_END) -> DataFrame:
     """Visits per store, weekday and hour summed over its doors."""
-    return ff.store_hour_heatmap(hourly_footfall(spark, folder))
+    return ff.store_hour_heatmap(hourly_footfall(spark, folder, start, end))
 
 
-def passage_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
+def passage_arrival_lag(spark: SparkSession, folder: str, start: date = DEFAULT_START,
+                        end: date = DEFAULT_END) -> DataFrame:
     """Arrival delay quantiles and late counts per catalog door and open day."""
     return ff.passage_arrival_lag(read_table(spark, folder, "passages"),
-                                  read_table(spark, folder, "sensors"))
+                                  read_table(spark, folder, "sensors"), start, end)
 
 
-def door_visit_trend(spark: SparkSession, folder: str) -> DataFrame:
+def door_visit_trend(spark: SparkSession, folder: str, start: date = DEFAULT_START,
+                     end: date = DEFAULT_END) -> DataFrame:
     """Least-squares trend of each door's weekly visits."""
-    return ff.door_visit_trend(hourly_footfall(spark, folder))
+    return ff.door_visit_trend(hourly_footfall(spark, folder, start, end))

@@ -11,6 +11,7 @@ from doorcount.operators import controls
 from doorcount.operators import counters as ct
 from doorcount.operators import requests as rq
 from doorcount.operators import stores as st
+from doorcount.plans import footfall as plans
 from doorcount.plans import stores
 
 MONDAY = date(2026, 1, 5)
@@ -80,3 +81,11 @@ def test_controls_move_alike(spark, block_stores):
     assert set(found) == {1, 2, 3, 4, 7} and [c for c, _, _ in found[1]] == [2, 3, 7] and [c for c, _, _ in found[3]] == [7, 1, 2]
     assert found[1][0] == (2, 1.0, 0.5) and found[2][0] == (1, 1.0, 2.0)
     assert len(found[4]) == 3 and all(r < 0 for _, r, _ in found[4])
+
+
+def test_reports_cover_the_asked_dates(spark, small):
+    start, end = MONDAY + timedelta(7), MONDAY + timedelta(20)
+    assert {r.n_weeks for r in plans.door_visit_trend(spark, small, start, end).collect()} == {2}
+    assert {r.n_days for r in plans.store_hour_heatmap(spark, small, start, end).collect()} == {2}
+    days = {r.open_date for r in plans.passage_arrival_lag(spark, small, start, end).collect()}
+    assert days and start <= min(days) and max(days) <= end
