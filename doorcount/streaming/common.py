@@ -19,9 +19,9 @@ def read_stream(spark: SparkSession, folder: str, name: str,
     """Stream the landed files of table ``name`` from ``folder``.
 
     ``layout`` is ``"landing"`` when files land under ``folder/NAME/``,
-    ``"flat"`` when they are ``NAME.parquet`` files directly in ``folder``,
-    and ``"auto"`` picks ``landing`` when that directory exists on a local
-    file system.  New files are read in later micro-batches.
+    ``"flat"`` when the table is ``folder/NAME.parquet``, a single file or a
+    folder of part files, and ``"auto"`` picks ``landing`` when that directory
+    exists on a local file system.  New files are read in later micro-batches.
     """
     reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files_per_trigger:
@@ -31,7 +31,8 @@ def read_stream(spark: SparkSession, folder: str, name: str,
         layout = "landing" if os.path.isdir(landing) else "flat"
     if layout == "landing":
         return reader.parquet(landing)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+    # A stream can't start from the path of a single file, but a pattern may match one.
+    return reader.parquet(os.path.join(folder, f"{name}[.]parquet"))
 
 
 def run_folder(spark: SparkSession, job: str) -> str:

@@ -103,3 +103,20 @@ def test_outage_alerts_across_restart(spark, folder):
     out = run_in_two_stops(spark, folder, "readings", lambda landing, out: (
         ss.start_outage_alerts(spark, landing, out, max_files_per_trigger=1),))
     assert_same_rows(ss.read_outage_alerts(spark, out), oracle_sql("stream_outage_alerts"), folder)
+
+
+def parted(folder: str, *names: str) -> str:
+    """A copy of the tables in which every table is a folder of part files, as Spark writes them."""
+    copy = tempfile.mkdtemp(prefix="parted-")
+    for name in names:
+        os.makedirs(os.path.join(copy, f"{name}.parquet"))
+        table = pq.read_table(os.path.join(folder, f"{name}.parquet"))
+        half = table.num_rows // 2
+        for i, piece in enumerate((table.slice(0, half), table.slice(half))):
+            pq.write_table(piece, os.path.join(copy, f"{name}.parquet", f"part-{i}.parquet"))
+    return copy
+
+
+def test_dedupe_passages_from_part_files(spark, folder):
+    got = sp.stream_dedupe_passages(spark, parted(folder, "passages"))
+    assert_same_rows(got, oracle_sql("stream_dedupe_passages"), folder)
