@@ -120,3 +120,8 @@ def parted(folder: str, *names: str) -> str:
 def test_dedupe_passages_from_part_files(spark, folder):
     got = sp.stream_dedupe_passages(spark, parted(folder, "passages"))
     assert_same_rows(got, oracle_sql("stream_dedupe_passages"), folder)
+
+
+def test_hourly_footfall_from_part_files(spark, folder):
+    got = sp.stream_hourly_footfall(spark, parted(folder, "passages", "sensors"))
+    assert_same_rows(got, oracle_sql("stream_hourly_footfall"), folder)
