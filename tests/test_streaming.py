@@ -125,3 +125,8 @@ def test_dedupe_passages_from_part_files(spark, folder):
 def test_hourly_footfall_from_part_files(spark, folder):
     got = sp.stream_hourly_footfall(spark, parted(folder, "passages", "sensors"))
     assert_same_rows(got, oracle_sql("stream_hourly_footfall"), folder)
+
+
+def test_status_windows_from_part_files(spark, folder):
+    got = ss.stream_request_status_windows(spark, parted(folder, "requests", "sensors"))
+    assert_same_rows(got, oracle_sql("stream_request_status_windows"), folder)
