@@ -130,3 +130,8 @@ def test_hourly_footfall_from_part_files(spark, folder):
 def test_status_windows_from_part_files(spark, folder):
     got = ss.stream_request_status_windows(spark, parted(folder, "requests", "sensors"))
     assert_same_rows(got, oracle_sql("stream_request_status_windows"), folder)
+
+
+def test_serve_requests_from_part_files(spark, folder):
+    got = ss.stream_serve_requests(spark, parted(folder, "requests", "sensors", "readings"))
+    assert_same_rows(got, oracle_sql("stream_serve_requests"), folder)
