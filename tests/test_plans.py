@@ -39,5 +39,14 @@ def test_hour_weights_are_broadcast(spark, small):
 
 def test_distinct_count_pre_aggregates_before_shuffle(spark, small):
     text = plan_text(JOBS["count_hourly_visits"](spark, small))
-    # A partial aggregate on (slot, passage_id) runs before the first exchange.
+    # Repeats are removed and counts taken before the exchange by slot.
     assert text.count("HashAggregate") >= 4
+
+
+@pytest.mark.parametrize("name", ["approx_busiest_slots"])
+def test_passages_are_dealt_before_repeats_are_removed(spark, small, name):
+    lines = plan_text(JOBS[name](spark, small)).splitlines()
+    scan = next(i for i, line in enumerate(lines) if "passages.parquet" in line)
+    dealt = max(i for i, line in enumerate(lines[:scan]) if "Exchange" in line)
+    assert "hashpartitioning(passage_id" in lines[dealt] and "REPARTITION_BY_NUM" in lines[dealt]
+    assert not any("Aggregate" in line for line in lines[dealt:scan])
