@@ -43,7 +43,8 @@ def test_distinct_count_pre_aggregates_before_shuffle(spark, small):
     assert text.count("HashAggregate") >= 4
 
 
-@pytest.mark.parametrize("name", ["approx_busiest_slots", "count_hourly_visits", "build_hourly_footfall"])
+@pytest.mark.parametrize("name", ["approx_busiest_slots", "count_hourly_visits", "build_hourly_footfall",
+                                  "approx_hourly_visit_quantiles"])
 def test_passages_are_dealt_before_repeats_are_removed(spark, small, name):
     lines = plan_text(JOBS[name](spark, small)).splitlines()
     scan = next(i for i, line in enumerate(lines) if "passages.parquet" in line)
