@@ -44,7 +44,7 @@ def test_distinct_count_pre_aggregates_before_shuffle(spark, small):
 
 
 @pytest.mark.parametrize("name", ["approx_busiest_slots", "count_hourly_visits", "build_hourly_footfall",
-                                  "approx_hourly_visit_quantiles", "publish_day_envelopes"])
+                                  "approx_hourly_visit_quantiles", "publish_day_envelopes", "top_doors_per_store"])
 def test_passages_are_dealt_before_repeats_are_removed(spark, small, name):
     lines = plan_text(JOBS[name](spark, small)).splitlines()
     scan = next(i for i, line in enumerate(lines) if "passages.parquet" in line)
