@@ -86,7 +86,8 @@ def complete_hour_grid(curated: DataFrame, sensors: DataFrame, start: date = DEF
     present = F.coalesce("present", F.lit(False))
     value = F.when(present, F.col("visits_nb")).otherwise(F.lit(fill).cast("double"))
     columns = ["door_name"] + (["store_id"] if keep_store else []) + ["open_date", "hour"]
-    return grid.join(delivered, SLOT, "left").select(
+    # Readings compress so well that Spark takes a large table for one that it can broadcast.
+    return grid.join(delivered.hint("merge"), SLOT, "left").select(
         *columns, value.alias("visits_nb"), present.alias("present")
     )
 
@@ -108,7 +109,8 @@ def apply_fault_entries(df: DataFrame, log: DataFrame, factor: float,
     multiplied by ``factor`` as a double with no rounding; other slots are
     unchanged.  Log entries without a matching row are ignored.
     """
-    joined = df.join(log, SLOT, "left")
+    # Like the readings, the log compresses too well for Spark to guess its size.
+    joined = df.join(log.hint("merge"), SLOT, "left")
     value = (
         F.when(F.col("fault") == "breakdown", F.lit(None).cast("double"))
         .when(F.col("fault") == "dysfunction", F.col(col).cast("double") * F.lit(float(factor)))
