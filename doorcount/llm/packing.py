@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from doorcount.llm.shared import read
 from doorcount.llm.text import chunks
-from doorcount.llm.tokens import tokenizer_file, word_encoder
+from doorcount.llm.tokens import ENCODED_BYTES, tokenizer_file, word_encoder
 from doorcount.session import reliable_checkpoint
 
 CAPACITY = 2048
@@ -60,7 +60,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, ke
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer)
-        for batch in chunks(batches, "text"):
+        for batch in chunks(batches, "text", ENCODED_BYTES):
             ids, first = encoder.encode(batch.column("text"))
             row, starts, lengths, sums = [], [], [], []
             for i in range(batch.num_rows):

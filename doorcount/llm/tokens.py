@@ -19,8 +19,11 @@ from doorcount.llm.text import gather, numbered, text_bytes, words
 
 #: Words kept in each of the two generations of a worker's cache of counts.
 CACHE_WORDS = 400_000
-#: Slots of a worker's table of encoded words; it starts anew when half of them are taken.
-TABLE_SLOTS = 1 << 22
+#: Slots of a worker's table of encoded words, 16 bytes each; it starts anew when half of them are taken.
+#: Workers keep it for as long as they live, also while they do other work.
+TABLE_SLOTS = 1 << 20
+#: Bytes of text encoded at once.
+ENCODED_BYTES = 1 << 18
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorcount.llm.shared import crc_fold, read
-from doorcount.llm.text import CHUNK_BYTES, chunks, distinct, text_bytes
+from doorcount.llm.text import chunks, distinct, text_bytes
 from doorcount.session import reliable_checkpoint
 
 #: Bytes per n-gram; A-Z count as a-z and every blank as a space.
@@ -32,6 +32,8 @@ SMOOTHING = 1.0
 PENALTY = 1.0
 #: Rows share few features, so steps this much longer than the safe bound still settle.
 SPEED = 8.0
+#: Bytes of text whose n-grams are looked at together; each needs about 50 bytes of memory meanwhile.
+CHUNK_BYTES = 1 << 18
 #: Features of labelled texts that the fit looks at together.
 FIT_BLOCK = 1 << 18
 
@@ -135,11 +137,11 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((2, 1 << BUCKET_BITS), dtype=np.int64)
-        for batch in chunks(batches, "text"):
+        for batch in chunks(batches, "text", CHUNK_BYTES):
             owner, bucket = present(batch.column("text"))
             kind = batch.column("label").to_numpy(zero_copy_only=False)[owner]
             for k in (0, 1):
-                totals[k] += np.bincount(bucket[kind == k], minlength=1 << BUCKET_BITS)
+                np.add.at(totals[k], bucket[kind == k], 1)
         at = np.flatnonzero(totals.sum(axis=0))
         yield pa.RecordBatch.from_pydict({"bucket": at.astype(np.int32), "clean": totals[0, at], "toxic": totals[1, at]})
 
@@ -158,7 +160,7 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
         return Classifier(np.full_like(features, -1), np.zeros(1), bias if clean else np.log(0.5 / 4.5))
 
     def active(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, "text"):
+        for batch in chunks(batches, "text", CHUNK_BYTES):
             owner, feature = present(batch.column("text"), features)
             ends = np.searchsorted(owner, np.arange(batch.num_rows + 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
@@ -176,7 +178,7 @@ def toxicity_scores(docs: DataFrame, model: Classifier, key: str = "doc_id", tex
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, "text"):
+        for batch in chunks(batches, "text", CHUNK_BYTES):
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(shared.value.scores(batch.column("text")))], ["id", "score"])
 
@@ -194,7 +196,7 @@ def civil_documents(docs: DataFrame, labelled: DataFrame, labels: DataFrame, key
     shared = docs.sparkSession.sparkContext.broadcast(fit(labelled, labels, key, text))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, text):
+        for batch in chunks(batches, text, CHUNK_BYTES):
             yield batch.filter(pa.array(shared.value.scores(batch.column(text)) < threshold))
 
     return docs.mapInArrow(keep, docs.schema)

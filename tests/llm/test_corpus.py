@@ -19,7 +19,7 @@ from doorcount.llm import (exact_dedup, lm_scores, mixing, near_dedup, packing,
 from doorcount.llm.lattice import Lattice, piece_key
 from doorcount.llm.shared import scratch_folder, with_ids, without_ids
 from doorcount.llm.text import words
-from doorcount.llm.tokens import load_tokenizer, tokenizer_file
+from doorcount.llm.tokens import WordEncoder, load_tokenizer, tokenizer_file
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kept string, id long, label int"
 
@@ -80,6 +80,13 @@ def test_id_joins(docs):
     assert set(by_id(left)) == {i for i in odd_texts() if i >= 10} and left.columns == docs.columns
 
 
+def test_workers_keep_a_small_table_of_words():
+    encoder = WordEncoder(tokenizer_file("word_bpe_49k.json"))
+    text = " ".join(f"word{i}" for i in range(20_000))
+    assert encoder.encode(pa.array([text]))[0].tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert sum(x.nbytes for x in vars(encoder.table).values() if isinstance(x, np.ndarray)) <= 20 << 20
+
+
 def test_records_round_trip(spark, docs, empty):
     definition = tokenizer_file("word_bpe_49k.json")
     folder = scratch_folder(spark, "test-records")
