@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from doorcount.llm import (exact_dedup, lm_scores, mixing, near_dedup, packing, records, substring_dedup, token_counts,
                            toxicity, vector_search)
 from doorcount.llm.lattice import Lattice, piece_key
-from doorcount.llm.shared import scratch_folder, with_ids, without_ids
+from doorcount.llm.shared import id_filter, scratch_folder, with_ids, without_ids
 from doorcount.llm.text import words
 from doorcount.llm.tokens import WordEncoder, load_tokenizer, tokenizer_file
 
@@ -80,6 +80,13 @@ def test_id_joins(docs):
     assert set(by_id(left)) == {i for i in odd_texts() if i >= 10} and left.columns == docs.columns
 
 
+def test_many_ids_make_a_filter_of_few_rows(spark):
+    rows, some = spark.range(60_000), spark.range(0, 60_000, 3)
+    assert id_filter(some, "id").count() <= 8192
+    assert {r["id"] for r in with_ids(rows, some, "id").collect()} == set(range(0, 60_000, 3))
+    assert {r["id"] for r in without_ids(rows, some, "id").collect()} == set(range(60_000)) - set(range(0, 60_000, 3))
+
+
 def test_workers_keep_a_small_table_of_words():
     encoder = WordEncoder(tokenizer_file("word_bpe_49k.json"))
     text = " ".join(f"word{i}" for i in range(20_000))
