@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from decimal import Decimal
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +22,12 @@ from doorcount.session import reliable_checkpoint
 
 #: Values of a whole number per component; vectors are scaled by it and rounded down.
 SCALE = 256
-#: Grid cells per component, so that a cell number fits six bits.
-CELLS = 64
+#: Grid cells per component, so that a cell number fits a byte.
+CELLS = 256
 #: Vectors whose cells are scanned together, and queries answered together.
 BLOCK, QUERY_BLOCK = 8192, 512
+#: Vectors for which a share of the file is worth its copy of all queries.
+SHARE = 4096
 #: Scaled components must lie between minus and plus this, so that scores fit 38 digits.
 LARGEST = 1 << 57
 
@@ -78,7 +81,7 @@ def approximation_file(vectors: DataFrame, k: int, slots: int) -> DataFrame:
             width = (high - low) // CELLS + 1
             cells = ((values - low) // width).astype(np.uint8)
             yield pa.RecordBatch.from_pydict({
-                "slot": pa.array([int(ids[0]) % slots], pa.int32()), "size": pa.array([values.shape[1]], pa.int32()),
+                "slot": pa.array([crc32(ids[:1].tobytes()) % slots], pa.int32()), "size": pa.array([values.shape[1]], pa.int32()),
                 "ids": [ids.astype("<i8").tobytes()], "cells": [cells.tobytes()],
                 "low": [low.astype("<i8").tobytes()], "width": [width.astype("<i8").tobytes()]})
 
@@ -95,16 +98,25 @@ def _bounds(queries: DataFrame, blocks: DataFrame, k: int, slots: int, number: s
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, values in _matrices(batches, QUERY_BLOCK):
+            kind = next(x for x in ("<i2", "<i4", "<i8") if np.abs(values).max() <= np.iinfo(x).max)
             yield pa.RecordBatch.from_pydict({"size": pa.array([values.shape[1]], pa.int32()),
-                                              "query_ids": [ids.astype("<i8").tobytes()], "queries": [values.astype("<i8").tobytes()]})
+                                              "query_ids": [ids.astype("<i8").tobytes()], "queries": [values.astype(kind).tobytes()]})
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                n = row["size"]
-                ids, query_ids, low, width = (np.frombuffer(row[x], dtype="<i8") for x in ("ids", "query_ids", "low", "width"))
-                queries = np.frombuffer(row["queries"], dtype="<i8").reshape(-1, n)
-                cells = np.frombuffer(row["cells"], dtype=np.uint8).reshape(-1, n).astype(np.int64)
+        place, held = None, []
+        for row in (batch.slice(i, 1).to_pylist()[0] for batch in batches for i in range(batch.num_rows)):
+            n = row["size"]
+            if place != (row["slot"], n):
+                place, held = (row["slot"], n), []
+            if row["cells"] is not None:
+                held.append([np.frombuffer(row[x], dtype="<i8") for x in ("ids", "low", "width")]
+                            + [np.frombuffer(row["cells"], dtype=np.uint8).reshape(-1, n)])
+                continue
+            query_ids = np.frombuffer(row["query_ids"], dtype="<i8")
+            queries = np.frombuffer(row["queries"], dtype=f"<i{len(row['queries']) // (n * len(query_ids))}")
+            queries = queries.reshape(-1, n).astype(np.int64)
+            least = None
+            for ids, low, width, cells in held:
                 # Twice the middle of each cell is whole; half its width, weighted, is the possible error.
                 middle = _product(queries, (2 * (low + cells * width) + width - 1).T)
                 error = _product(np.abs(queries), (width - 1)[:, None])
@@ -112,18 +124,20 @@ def _bounds(queries: DataFrame, blocks: DataFrame, k: int, slots: int, number: s
                 lower = np.where(own, worst, middle - error)
                 upper = middle + error
                 if len(ids) > k:
-                    least = np.partition(lower, len(ids) - k, axis=1)[:, len(ids) - k]
-                    q, v = np.nonzero((upper >= least[:, None]) & ~own)
-                else:
-                    q, v = np.nonzero(~own)
+                    # What k vectors of an earlier block surely reach holds for the later ones too.
+                    kth = np.partition(lower, len(ids) - k, axis=1)[:, len(ids) - k]
+                    least = kth if least is None else np.maximum(least, kth)
+                q, v = np.nonzero(~own if least is None else (upper >= least[:, None]) & ~own)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(query_ids[q]), pa.array(ids[v]), as_number(lower[q, v]), as_number(upper[q, v])],
                     ["query_id", "vec_id", "lower", "upper"])
 
     spread = queries.mapInArrow(gather, "size int, query_ids binary, queries binary").withColumn(
         "slot", F.explode(F.sequence(F.lit(0), F.lit(slots - 1))))
-    return blocks.join(spread, ["slot", "size"]).mapInArrow(
-        scan, f"query_id long, vec_id long, lower {number}, upper {number}")
+    # A task first takes in the blocks of a slot and then lets the queries pass, so that no row holds both.
+    return (blocks.unionByName(spread, allowMissingColumns=True).repartition(slots, "slot")
+            .sortWithinPartitions("slot", "size", F.col("cells").isNull())
+            .mapInArrow(scan, f"query_id long, vec_id long, lower {number}, upper {number}"))
 
 
 def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "vec_id",
@@ -137,11 +151,11 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 5, key: st
     key, take no part; repeated rows count once.  A score of more than 64 bits is
     ranked like any other, but returned as null.  Returns ``query_id``, ``rank``, ``vec_id`` and ``score``.
     """
-    slots = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     whole = reliable_checkpoint(whole_vectors(vectors, key, vector).distinct())
     queries = whole_vectors(vectors.filter(is_query), key, vector).distinct()
     best = lambda column, *ties: F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc(column), *ties))
-    most = whole.agg(F.max(F.greatest(F.array_max("v"), -F.array_min("v"))), F.max(F.size("v"))).first()
+    most = whole.agg(F.max(F.greatest(F.array_max("v"), -F.array_min("v"))), F.max(F.size("v")), F.count("*")).first()
+    slots = min(int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1 + most[2] // SHARE)
     number = "long" if 4 * (most[0] or 0) ** 2 * (most[1] or 0) < 1 << 62 else "decimal(38,0)"
     bounds = reliable_checkpoint(_bounds(queries, approximation_file(whole, k, slots), k, slots, number).distinct())
     sure = (bounds.withColumn("place", best("lower", "vec_id")).filter(F.col("place") == k)

@@ -246,6 +246,23 @@ def test_vector_search(spark):
     assert vector_search.top_inner_products(rows.limit(0), F.col("vec_id") % 50 == 0).count() == 0
 
 
+def test_vectors_in_many_blocks_are_all_found(spark, monkeypatch):
+    for name, value in {"BLOCK": 30, "QUERY_BLOCK": 3, "SHARE": 150}.items():
+        monkeypatch.setattr(vector_search, name, value)
+    whole = np.random.default_rng(4).integers(-99, 99, (500, 6))
+    rows = spark.createDataFrame([(i, [x / 256 for x in v]) for i, v in enumerate(whole.tolist())], "vec_id long, embedding array<double>")
+    expected = [(q, n + 1, i, -s) for q in range(0, 500, 10)
+                for n, (s, i) in enumerate(sorted((-int(whole[q] @ whole[i]), i) for i in range(500) if i != q)[:5])]
+    assert sorted(map(tuple, vector_search.top_inner_products(rows, F.col("vec_id") % 10 == 0).collect())) == expected
+
+
+def test_no_row_holds_both_a_block_and_its_queries(spark):
+    """Joined, each block would be copied for every group of queries."""
+    vectors = spark.createDataFrame([(i, [i, 1]) for i in range(9)], "id long, v array<long>")
+    bounds = vector_search._bounds(vectors, vector_search.approximation_file(vectors, 5, 2), 5, 2, "long")
+    assert "Join" not in bounds._jdf.queryExecution().executedPlan().toString()
+
+
 def test_large_components_are_not_cut(spark):
     vectors = {0: [1.0, 2e6], 1: [1.0, 3e6], 2: [1.0, 2e6 + 1], 3: [4e9, 1.0], 4: [-5e6, -5e6], 5: [1e14, 1.0]}
     whole = {i: [int(256 * x) for x in v] for i, v in vectors.items()}
