@@ -28,6 +28,8 @@ LEAST_SHARE = 0.05
 #: Exponent that flattens observed shares into targets: 1 keeps them, 0 makes all equal.
 FLATTEN = 0.7
 LABELS = ("source", "lang", "topic")
+#: Up to so many cells are fitted in one task.  Every sweep would otherwise shuffle the few rows once per label.
+FEW_CELLS = 100_000
 
 #: Topics of one language at most.
 TOPICS = 12
@@ -147,6 +149,11 @@ def largest_share(cells: DataFrame, targets: dict[str, DataFrame]) -> float:
     return found
 
 
+def _together(cells: DataFrame, number: int) -> DataFrame:
+    """``cells`` in one partition, unless their ``number`` is large."""
+    return cells.coalesce(1) if number <= FEW_CELLS else cells
+
+
 def rake(cells: DataFrame, targets: dict[str, DataFrame], keep_share: float = 0.0) -> DataFrame:
     """Add ``weight`` to ``cells`` (labels and ``tokens``) so that each label's shares match its targets.
 
@@ -157,16 +164,17 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], keep_share: float = 0.
     it has tokens for.  Such cells are taken whole, and the other cells of
     their labels are scaled to what is then missing.
     """
-    total = float(cells.agg(F.sum("tokens")).first()[0] or 1)
+    total, number = cells.agg(F.sum("tokens"), F.count("*")).first()
+    total = float(total or 1)
     most = F.col("tokens") / F.lit(keep_share * total) if keep_share else F.lit(float("inf"))
     fitted = cells.withColumn("weight", F.col("tokens") / F.lit(total)).withColumn("__most", most)
     for name, target in targets.items():
         total = target.agg(F.sum("share")).first()[0] or 1.0
         target = target.select(F.col(name).alias("__value"), (F.col("share") / total).alias(f"__{name}"))
         fitted = fitted.join(target, F.col(name).eqNullSafe(F.col("__value")), "left").drop("__value").fillna(0.0, [f"__{name}"])
-    fitted = reliable_checkpoint(fitted)
+    fitted = reliable_checkpoint(_together(fitted, number))
     for _ in range(SWEEPS):
-        scaled = fitted.withColumn("__before", F.least("weight", "__most"))
+        scaled = _together(fitted, number).withColumn("__before", F.least("weight", "__most"))
         for name in targets:
             own, whole, goal = Window.partitionBy(name), F.col("weight") >= F.col("__most"), F.col(f"__{name}")
             scaled = (scaled.withColumn("__whole", F.sum(F.when(whole, F.col("__most")).otherwise(0.0)).over(own))
@@ -240,6 +248,7 @@ def mixed_documents(docs: DataFrame, topic: Column | None = None, keep_share: fl
     labelled = reliable_checkpoint(labelled.withColumn(
         "topic", F.coalesce("topic", F.concat(F.coalesce("lang", F.lit("")), F.lit(OTHER)))).drop("__row"))
     cells = reliable_checkpoint(labelled.groupBy(*LABELS).agg(F.sum("n_tokens").alias("tokens")))
+    cells = _together(cells, cells.count())
     goals = flattened_targets(cells, ("source", "lang")) | (targets or {})
     goals = {"topic": topic_targets(cells, goals["lang"])} | goals
     share = largest_share(cells, goals) if keep_share is None else keep_share

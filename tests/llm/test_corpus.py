@@ -285,6 +285,18 @@ def test_raking_reaches_its_targets(spark, empty):
     assert mixing.mixed_documents(empty).count() == 0
 
 
+def test_few_cells_are_fitted_in_one_partition(spark):
+    """Spread over partitions, each sweep would leave as many small files as there are partitions, times several shuffles."""
+    cells = spark.createDataFrame([("a", "x", 3), ("a", "y", 2), ("b", "x", 1)], "source string, lang string, tokens long").repartition(3)
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        assert mixing.rake(cells, mixing.flattened_targets(cells, ("source", "lang"))).rdd.getNumPartitions() == 1
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_samples_reach_their_targets_with_cells_taken_whole(spark):
     """Source b holds most of the rare language, so one cell has too few tokens for plain raking."""
     sizes = {("a", "x"): 700, ("a", "y"): 10, ("b", "x"): 200, ("b", "y"): 90}
