@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
+from doorcount.operators import passages
 from doorcount.plans.jobs import JOBS
 
-# Jobs that run Spark actions while they are built (iterations, model fits,
+# Jobs that do their work while they are built (iterations, model fits,
 # streams) are checked by their own tests.
 EAGER = {"refit_profile_until_stable", "door_profile_clusters", "day_hour_factor_model",
          "fault_classifier"}
@@ -51,3 +54,26 @@ def test_passages_are_dealt_before_repeats_are_removed(spark, small, name):
     dealt = max(i for i, line in enumerate(lines[:scan]) if "Exchange" in line)
     assert "hashpartitioning(passage_id" in lines[dealt] and "REPARTITION_BY_NUM" in lines[dealt]
     assert not any("Aggregate" in line for line in lines[dealt:scan])
+
+
+def shares_dealt(df) -> int:
+    """Number of shares into which the plan of ``df`` deals the passages."""
+    return int(re.search(r"hashpartitioning\(passage_id#\w+, (\d+)\), REPARTITION_BY_NUM", plan_text(df))[1])
+
+
+def test_shares_of_passages_stay_small(spark, monkeypatch):
+    monkeypatch.setattr(passages, "SHARE_ROWS", 50)
+    # Every passage comes twice.
+    crossings = spark.range(1000).selectExpr("id div 2 AS passage_id", "'a' AS door_name",
+                                             "DATE'2026-01-05' AS open_date", "int(id div 2 % 4) AS hour")
+    counts = passages.visits_per_slot(crossings)
+    assert shares_dealt(counts) == 20
+    assert sorted((r.hour, r.visits_nb) for r in counts.collect()) == [(0, 125), (1, 125), (2, 125), (3, 125)]
+
+
+@pytest.mark.parametrize("name", ["count_hourly_visits"])
+def test_more_passages_give_more_shares(spark, small, monkeypatch, name):
+    monkeypatch.setattr(passages, "SHARE_ROWS", 100)
+    few = shares_dealt(JOBS[name](spark, small))
+    monkeypatch.setattr(passages, "SHARE_ROWS", 10)
+    assert 8 < few < shares_dealt(JOBS[name](spark, small)) / 9
