@@ -71,7 +71,7 @@ def test_shares_of_passages_stay_small(spark, monkeypatch):
     assert sorted((r.hour, r.visits_nb) for r in counts.collect()) == [(0, 125), (1, 125), (2, 125), (3, 125)]
 
 
-@pytest.mark.parametrize("name", ["count_hourly_visits", "approx_hourly_visit_quantiles", "publish_day_envelopes"])
+@pytest.mark.parametrize("name", ["count_hourly_visits", "approx_hourly_visit_quantiles", "publish_day_envelopes", "top_doors_per_store"])
 def test_more_passages_give_more_shares(spark, small, monkeypatch, name):
     monkeypatch.setattr(passages, "SHARE_ROWS", 100)
     few = shares_dealt(JOBS[name](spark, small))
