@@ -71,9 +71,12 @@ def test_shares_of_passages_stay_small(spark, monkeypatch):
     assert sorted((r.hour, r.visits_nb) for r in counts.collect()) == [(0, 125), (1, 125), (2, 125), (3, 125)]
 
 
-@pytest.mark.parametrize("name", ["count_hourly_visits", "approx_hourly_visit_quantiles", "publish_day_envelopes", "top_doors_per_store"])
-def test_more_passages_give_more_shares(spark, small, monkeypatch, name):
-    monkeypatch.setattr(passages, "SHARE_ROWS", 100)
-    few = shares_dealt(JOBS[name](spark, small))
-    monkeypatch.setattr(passages, "SHARE_ROWS", 10)
-    assert 8 < few < shares_dealt(JOBS[name](spark, small)) / 9
+@pytest.mark.parametrize("name", ["count_hourly_visits", "approx_hourly_visit_quantiles", "publish_day_envelopes",
+                                  "top_doors_per_store"])
+def test_more_passages_give_more_shares(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(passages, "SHARE_ROWS", 50)
+    ts = "TIMESTAMP_NTZ'2026-01-05 09:00:00'"
+    spark.range(1000).selectExpr("id AS passage_id", "'a' AS door_name", f"{ts} AS ts", f"{ts} AS received_at").write.parquet(
+        str(tmp_path / "passages.parquet"))
+    spark.sql("SELECT 'a' AS door_name, 1L AS store_id").write.parquet(str(tmp_path / "sensors.parquet"))
+    assert shares_dealt(JOBS[name](spark, str(tmp_path))) == 20
